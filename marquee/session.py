@@ -54,3 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/marquee/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Writes ``df`` to the shared checkpoint folder and returns the read-back frame.
+
+    Cuts the lineage, so later steps (and recovery from a lost executor) do
+    not recompute an expensive upstream plan. Use it for small results of
+    large computations.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
