@@ -46,7 +46,11 @@ def _mark(spark: SparkSession, target: str, batch_no: int) -> None:
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, staging_dir: str, width: int = RANGE_WIDTH) -> None:
-    """Merges one batch into ``target`` by ``rating_id``, rewriting only touched id ranges."""
+    """Merges one batch into ``target`` by ``rating_id``, rewriting only touched id ranges.
+
+    ``width`` fixes the folder layout of the target and must stay the same
+    for every batch merged into it.
+    """
     incoming = batch.select(*RATING_COLUMNS).dropDuplicates(["rating_id"]).withColumn(
         "id_range", F.floor(F.col("rating_id") / width).cast("long")
     )
