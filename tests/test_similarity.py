@@ -95,3 +95,24 @@ def test_running_max_before(spark):
         earlier = [v for k2, v in rows if k2 < k and v is not None]
         want.add((k, max(earlier) if earlier else None))
     assert got == want
+
+
+def test_approx_neighbour_reports_exact_similarity(spark):
+    rows = _random_cells(11, users=60, movies=40, density=0.25)
+    users, sim, shared = _brute(rows)
+    best = {}
+    for i, u in enumerate(users):
+        others = [sim[i, j] for j in range(len(users)) if j != i and shared[i, j]]
+        if others:
+            best[u] = max(others)
+    got = recommend.build_approx_nearest_neighbour(_cells(spark, rows), max_raters=8).collect()
+    index = {u: i for i, u in enumerate(users)}
+    assert {r.user_id for r in got} == set(best)
+    close = 0
+    for r in got:
+        assert r.neighbour_id != r.user_id
+        assert r.similarity == pytest.approx(min(sim[index[r.user_id], index[r.neighbour_id]], 1.0), abs=1e-12)
+        close += r.similarity >= 0.9 * best[r.user_id] - 1e-12
+    assert close >= 0.5 * len(got)
+    full = recommend.build_approx_nearest_neighbour(_cells(spark, rows), max_raters=1000).collect()
+    assert all(r.similarity >= best[r.user_id] - 1e-12 for r in full)
