@@ -58,6 +58,16 @@ def genre_names_by_movie(movie_genres: DataFrame, genres: DataFrame) -> DataFram
     )
 
 
+def genre_links(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """Genre name per link of a known title to a known genre; doubled links stay doubled."""
+    known = movies.select("movie_id").where(F.col("movie_id").isNotNull())
+    return (
+        movie_genres.join(bounded_broadcast(genres.select("genre_id", "genre_name")), "genre_id")
+        .join(known, "movie_id", "left_semi")
+        .select("movie_id", F.col("genre_name").alias("genre"))
+    )
+
+
 def build_dim_movies(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per title, with ``rating`` renamed ``age_rating`` and no description.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import elapsed_days, exact_round
 from marquee.operators.joins import bounded_broadcast
 from marquee.plans.marts import NEGATIVE, POSITIVE
+from marquee.plans.warehouse import genre_links
 from marquee.streaming.sources import ROCKSDB, rating_stream, state_store
 from marquee.streaming.upsert import read_upserts, upsert_writer
 
@@ -28,6 +29,8 @@ USER_SCHEMA = (
     "user_id bigint, total_movies_rated bigint, average_rating_given double, "
     "first_rating_date date, last_rating_date date, activity_duration_days bigint"
 )
+__all__ = ["genre_links", "movie_performance_stream", "user_activity_stream", "genre_totals_stream"]
+
 GENRE_SCHEMA = "genre string, total_ratings bigint, total_positive_ratings bigint, total_negative_ratings bigint"
 
 
@@ -81,16 +84,6 @@ def finish_users(state: DataFrame) -> DataFrame:
     )
 
 
-def genre_links(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Genre name per link of a known title to a known genre; doubled links stay doubled."""
-    known = movies.select("movie_id").where(F.col("movie_id").isNotNull())
-    return (
-        movie_genres.join(F.broadcast(genres.select("genre_id", "genre_name")), "genre_id")
-        .join(known, "movie_id", "left_semi")
-        .select("movie_id", F.col("genre_name").alias("genre"))
-    )
-
-
 def genre_state(events: DataFrame, links: DataFrame) -> DataFrame:
     """Per genre: each event counts once per listing of the genre on its title."""
     r = F.col("rating")
