@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,14 +112,23 @@ def with_rated_month(fct: DataFrame) -> DataFrame:
     return fct.withColumn("rated_month", F.trunc("rated_at", "month"))
 
 
-def write_fct_by_month(fct: DataFrame, target: str, name: str = "fct_ratings_by_month") -> str:
+def write_fct_by_month(
+    fct: DataFrame, target: str, name: str = "fct_ratings_by_month", rows_per_file: int = 5_000_000
+) -> str:
     """Writes the fact split into one folder per ``rated_month``, replacing it.
 
-    Rows are first clustered by month so each task writes few files; a read
-    filtered on ``rated_month`` then lists only the matching folders.
+    Each month is spread over ``ceil(rows / (months x rows_per_file))``
+    writer tasks by a hash of the row, so a month is never written by one
+    task however large it is, and each folder holds few, large files. A read
+    filtered on ``rated_month`` lists only the matching folders.
     """
     monthly = with_rated_month(fct)
-    return write_table(monthly.repartition("rated_month"), target, name, partition_by=["rated_month"])
+    stats = monthly.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("rated_month").alias("months")).first()
+    months = max(1, int(stats["months"]) + 1)
+    spread = max(1, math.ceil(int(stats["rows"]) / (months * rows_per_file)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in monthly.columns]), F.lit(spread))
+    clustered = monthly.repartition(months * spread, "rated_month", salt)
+    return write_table(clustered, target, name, partition_by=["rated_month"])
 
 
 def dim_movies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,31 +70,37 @@ def first_reason(users: DataFrame, movies: DataFrame):
     return flag
 
 
+#: Event ids per state key of the quarantine step.
+ID_BLOCK = 1000
+
+
 def _router():
-    """The per-event-id step; built here so it ships to workers by value."""
+    """The per-id-block step; built here so it ships to workers by value.
+
+    State per block is the sorted list of ids already emitted as clean, at
+    most ``ID_BLOCK`` of them. Rows are classified with vectorised pandas.
+    """
     columns = list(RATING_COLUMNS)
 
     def route(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """The first arrival that passes the checks is clean; later copies are re-delivered."""
-        seen = state.exists
+        seen = set(state.get[0]) if state.exists else set()
+        before = len(seen)
         for pdf in batches:
-            reason = pdf["reason0"].astype(object).where(pdf["reason0"].notna(), None)
-            status = []
-            reasons = []
-            for r in reason:
-                if r is not None:
-                    status.append("quarantined")
-                    reasons.append(r)
-                elif seen:
-                    status.append("quarantined")
-                    reasons.append("redelivered")
-                else:
-                    status.append("clean")
-                    reasons.append(None)
-                    seen = True
-            yield pdf[columns].assign(status=status, reason=reasons)
-        if seen and not state.exists:
-            state.update((True,))
+            failed = pdf["reason0"].notna().to_numpy()
+            ids = pdf["rating_id"].to_numpy()
+            known = pdf["rating_id"].isin(seen).to_numpy()
+            repeat = pdf["rating_id"].where(~failed).duplicated(keep="first").to_numpy() & ~failed
+            clean = ~failed & ~known & ~repeat
+            reason = pdf["reason0"].astype(object).to_numpy().copy()
+            reason[~failed & ~clean] = "redelivered"
+            reason[clean] = None
+            seen.update(ids[clean].tolist())
+            yield pdf[columns].assign(
+                status=pd.Series(["clean" if c else "quarantined" for c in clean], index=pdf.index),
+                reason=pd.Series(reason, index=pdf.index, dtype=object),
+            )
+        if len(seen) != before:
+            state.update((sorted(seen),))
 
     return route
 
@@ -123,13 +129,15 @@ def quarantine_stream(
     """Routes every arriving event to the clean or the quarantine table.
 
     Checks other than re-delivery need no state; a grouped stateful step per
-    event id remembers whether a clean copy was already emitted. Each batch
-    writes one folder per table named after its epoch, replacing it on retry.
+    block of consecutive event ids remembers which ids were already emitted
+    as clean. Each batch writes one folder per table named after its epoch,
+    replacing it on retry.
     """
     out = f"{target}/streaming_rating_quarantine"
     flagged = first_reason(users, movies)(rating_stream(spark, source, files_per_batch))
-    routed = flagged.groupBy("rating_id").applyInPandasWithState(
-        _router(), CLASSIFIED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    blocks = flagged.withColumn("id_block", F.floor(F.col("rating_id") / ID_BLOCK))
+    routed = blocks.groupBy("id_block").applyInPandasWithState(
+        _router(), CLASSIFIED_SCHEMA, "seen array<bigint>", "append", GroupStateTimeout.NoTimeout
     )
     with state_store(spark, provider):
         query = (
