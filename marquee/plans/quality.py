@@ -249,6 +249,7 @@ def build_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     outside the bounds. A check passes at 0.
     """
     rows: list[DataFrame] = []
+    not_null: dict[str, list[str]] = {}
     for model, col in [
         ("stg_genres", "genre_id"),
         ("stg_movies", "movie_id"),
@@ -258,7 +259,7 @@ def build_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     ]:
         df = tables[model]
         rows.append(_report_row(model, col, "unique", checks.count_failures(checks.check_unique(df, col))))
-        rows.append(_report_row(model, col, "not_null", checks.count_failures(checks.check_not_null(df, col))))
+        not_null.setdefault(model, []).append(col)
     for model, col in [
         ("fct_ratings", "rating_id"),
         ("fct_ratings", "user_id"),
@@ -266,8 +267,16 @@ def build_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         ("mart_movie_performance", "movie_id"),
         ("mart_genre_analysis", "genre"),
     ]:
+        not_null.setdefault(model, []).append(col)
+    # One pass per table for all of its not-null checks, unpivoted to rows.
+    for model, cols in not_null.items():
+        counts = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+        pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(cols))
         rows.append(
-            _report_row(model, col, "not_null", checks.count_failures(checks.check_not_null(tables[model], col)))
+            counts.selectExpr(f"stack({len(cols)}, {pairs}) AS (`column`, failures)").select(
+                F.lit(model).alias("model"), "column", F.lit("not_null").alias("check"),
+                F.col("failures").cast("long").alias("failures"),
+            )
         )
     for model, col, parent, field in [
         ("stg_user_ratings", "user_id", "stg_users", "user_id"),
