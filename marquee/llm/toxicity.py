@@ -31,9 +31,9 @@ MAX_LABELLED = 40_000
 #: Occurrences of a word that count in one document, so that no single text decides.
 MOST = 3
 #: Weight of the prior, in documents.
-PRIOR = 50.0
+PRIOR = 20.0
 #: Standard errors taken off a word's log-odds.
-CAUTION = 2.5
+CAUTION = 3.0
 #: Score of a word that speaks for neither side.
 NEUTRAL = -0.5
 
