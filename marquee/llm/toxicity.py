@@ -34,6 +34,8 @@ MOST = 3
 PRIOR = 20.0
 #: Standard errors taken off a word's log-odds.
 CAUTION = 3.0
+#: Cautious log-odds from which a word speaks for toxicity, however many labels there are.
+LEAST = 0.7
 #: Score of a word that speaks for neither side.
 NEUTRAL = -0.5
 
@@ -55,7 +57,7 @@ def word_scores(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int
     with np.errstate(divide="ignore", invalid="ignore"):
         odds = np.log((toxic + prior) / (n_toxic + PRIOR)) - np.log((clean + prior) / (n_clean + PRIOR))
         sure = odds - CAUTION * np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    return np.where((total > 0) & (sure > 0), sure, NEUTRAL)
+    return np.where((total > 0) & (sure > LEAST), sure, NEUTRAL)
 
 
 def extreme_rate(scores: np.ndarray, share: np.ndarray) -> float:
@@ -80,19 +82,20 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     No segment can be widened or joined with a neighbour and score more.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    held: list[tuple[int, int, float, float]] = []  # begin, end, sum before, sum after
+    # Begin, end, sum before, sum after, and the nearest earlier one with a lower sum before.
+    held: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
-        new = (at, at + 1, total[at], total[at + 1])
+        begin, low, high, k = at, total[at], total[at + 1], len(held) - 1
         while True:
-            k = len(held) - 1
-            while k >= 0 and held[k][2] >= new[2]:
-                k -= 1
-            if k < 0 or held[k][3] >= new[3]:
-                held.append(new)
+            while k >= 0 and held[k][2] >= low:
+                k = held[k][4]
+            if k < 0 or held[k][3] >= high:
+                held.append((begin, at + 1, low, high, k))
                 break
-            new = (held[k][0], new[1], held[k][2], new[3])
+            begin, low, earlier = held[k][0], held[k][2], held[k][4]
             del held[k:]
-    return [(a, b, float(after - before)) for a, b, before, after in held]
+            k = earlier
+    return [(a, b, float(after - before)) for a, b, before, after, _ in held]
 
 
 def _slots(texts: pa.Array) -> Iterator[np.ndarray]:
