@@ -21,7 +21,7 @@ from marquee.plans.warehouse import genre_links
 #: DuckDB SQL: events per subscriber and genre with share and top flag.
 GENRE_AFFINITY_SQL = """
 WITH links AS (
-    SELECT mg.movie_id, g.genre_name AS genre
+    SELECT DISTINCT mg.movie_id, g.genre_name AS genre
     FROM movie_genres mg JOIN genres g ON mg.genre_id = g.genre_id
     WHERE mg.movie_id IN (SELECT movie_id FROM movies)
 ),
@@ -62,7 +62,8 @@ def build_genre_affinity(ratings: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("user_id", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_genre = per_title.join(links, "movie_id").groupBy("user_id", "genre").agg(F.sum("n").alias("events"))
+    # A link may be delivered twice; it lists the genre once.
+    per_genre = per_title.join(links.select("movie_id", "genre").distinct(), "movie_id").groupBy("user_id", "genre").agg(F.sum("n").alias("events"))
     by_user = Window.partitionBy("user_id")
     first = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("events"), "genre"))
     return per_genre.select(
