@@ -53,6 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Where published tables live: ``spark.marquee.warehouse.dir``, or a fixed place in the shared folder."""
+    return spark.conf.get("spark.marquee.warehouse.dir", None) or f"{shared_dir(spark)}/marquee/warehouse"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/marquee/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,7 +1,8 @@
 """Reading comma-separated exports with a declared schema.
 
-The readers never infer types: the declared schema is applied and a record
-that does not parse fails the read (``FAILFAST``) instead of becoming null.
+The readers never infer types. A header that differs from the declared columns,
+a record of another length, or a field that isn't of its declared type fails
+the read instead of becoming null, whichever columns a query uses.
 Empty fields read as null; every other text, including ``NA`` and blanks,
 reads verbatim.
 """
@@ -9,6 +10,8 @@ reads verbatim.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee import schemas
 
@@ -21,6 +24,9 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "encoding": "UTF-8",
+    # Check the header, and parse all columns even if few are used.
+    "enforceSchema": False,
+    "columnPruning": False,
 }
 
 
@@ -31,7 +37,14 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) ->
     way cannot be split across tasks, so enable it only where fields hold
     free text.
     """
-    return spark.read.options(**_COMMON, multiLine=multiline, dateFormat="yyyy-MM-dd").schema(schema).csv(path)
+    text = StructType([StructField(field.name, StringType()) for field in schema.fields])
+    rows = spark.read.options(**_COMMON, multiLine=multiline).schema(text).csv(path)
+    wrong = F.lit(False)
+    for field in schema.fields:
+        wrong = wrong | (F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull())
+    # A filter stays in the plan even if a query needs none of the columns.
+    sound = rows.where(F.when(wrong, F.raise_error(F.concat(F.lit("malformed record: "), F.to_json(F.struct("*"))))).otherwise(F.lit(True)))
+    return sound.select(*[F.col(field.name).cast(field.dataType) for field in schema.fields])
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:

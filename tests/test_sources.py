@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from marquee.sources import csv, landing
+from marquee.sources import csv, landing, sinks
 
 
 def _write(text: str) -> str:
@@ -37,8 +37,27 @@ def test_ratings_csv_rejects_a_decimal_score(spark):
     rows = csv.read_ratings_csv(spark, _write(good)).collect()
     assert [tuple(r) for r in rows][1] == (2, None, 3, None, None)
     bad = "rating_id,user_id,movie_id,rating,rating_date\n1,2,3,4.0,2024-01-01\n"
-    with pytest.raises(Exception):
-        csv.read_ratings_csv(spark, _write(bad)).collect()
+    for use in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("user_id").collect()):
+        with pytest.raises(Exception, match="malformed record"):
+            use(csv.read_ratings_csv(spark, _write(bad)))
+    swapped = "rating_id,movie_id,user_id,rating,rating_date\n1,2,3,4,2024-01-01\n"
+    with pytest.raises(Exception, match="header"):
+        csv.read_ratings_csv(spark, _write(swapped)).collect()
+
+
+def test_an_unfinished_write_leaves_the_old_table(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="marquee-tables-")
+    sinks.write_table(spark.range(3), target, "t")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(sinks, "read_if_written", stop)  # comes after the data, before the log
+        sinks.write_table(spark.range(5), target, "t")
+    assert sinks.read_table(spark, target, "t").count() == 3
+    sinks.write_table(spark.range(5), target, "t")
+    assert sinks.read_table(spark, target, "t").count() == 5
 
 
 def test_landing_reports_each_failure_without_stopping(spark):
