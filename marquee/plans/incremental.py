@@ -1,87 +1,83 @@
 """Incremental maintenance of the rating fact and the subscriber mart.
 
-Rating events arrive in batches of consecutive event ids.
-
-:func:`merge_ratings` merges each batch into a target keyed by event id: a
-new id is inserted, a known id replaced, so a re-delivered event updates
-instead of duplicating and a batch applied twice changes nothing. The target
-is split into folders by id range, and a batch rewrites only the ranges it
-touches (dynamic partition overwrite). A marker per applied batch lets a
-restarted run resume at the first batch without one.
-
-:func:`update_activity` keeps per-subscriber running totals (count, sum,
-first and last day) as one version per batch, each derived from the previous
-version and the batch, so rerunning a batch rebuilds the same version. The
-mart rows are recomputed only for subscribers the batch touches; the final
-mart equals a full rebuild.
+Rating events arrive in batches of consecutive event ids, and a batch that is
+delivered or applied twice changes nothing.
+
+Nothing is overwritten in place. A batch writes its result to a new folder,
+and then one small file appended to the log names that folder as part of the
+table. A run that stops in between leaves the table as it was, and a restart
+goes on with the first batch that the log doesn't name.
+
+:func:`merge_ratings` keeps events by id. Ids are cut into ranges, a batch
+writes the ranges it touches anew, and readers take each range's newest copy.
+
+:func:`update_activity` keeps totals per subscriber. A batch writes new totals
+of the subscribers it touches, and readers take each subscriber's newest.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.columns import elapsed_days, exact_round, value_or_zero
 from marquee.plans.marts import USER_ACTIVITY_COLUMNS
+from marquee.sources.sinks import read_if_written
 
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rating_date"]
-#: Width in event ids of one folder of the merge target.
+#: Width in event ids of one range of the merge target.
 RANGE_WIDTH = 1_000_000
 
+_RATINGS = "rating_id long, user_id long, movie_id long, rating int, rating_date date, version string, id_range long"
+_RATINGS_LOG = "number long, batch int, version string, id_range long"
+_TOTALS = "user_id long, n long, s long, first_day date, last_day date, version string"
+_TOTALS_LOG = "number long, batch int, version string"
 
-def _applied(spark: SparkSession, target: str) -> set[int]:
-    try:
-        return {r["batch"] for r in spark.read.parquet(f"{target}/_applied").select("batch").collect()}
-    except AnalysisException:
-        return set()
 
+def _publish(log: DataFrame, path: str, batch_no: int, entries: DataFrame) -> None:
+    """Appends ``entries`` to the log as one file: all of them count, or none."""
+    number = (log.agg(F.max("number")).first()[0] or 0) + 1
+    rows = entries.withColumns({"number": F.lit(number).cast("long"), "batch": F.lit(batch_no).cast("int")})
+    rows.select(*log.columns).coalesce(1).write.mode("append").parquet(path)
 
-def _mark(spark: SparkSession, target: str, batch_no: int) -> None:
-    spark.createDataFrame([(batch_no,)], "batch int").write.mode("overwrite").parquet(
-        f"{target}/_applied/batch_no={batch_no:06d}"
-    )
 
+def _pending(log: DataFrame, batches: Sequence[DataFrame]) -> list[tuple[int, DataFrame]]:
+    done = {r["batch"] for r in log.select("batch").distinct().collect()}  # at most one row a batch
+    return [(i, batch) for i, batch in enumerate(batches) if i not in done]
 
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, staging_dir: str, width: int = RANGE_WIDTH) -> None:
-    """Merges one batch into ``target`` by ``rating_id``, rewriting only touched id ranges.
 
-    ``width`` fixes the folder layout of the target and must stay the same
-    for every batch merged into it.
-    """
-    incoming = batch.select(*RATING_COLUMNS).dropDuplicates(["rating_id"]).withColumn(
-        "id_range", F.floor(F.col("rating_id") / width).cast("long")
-    )
-    touched = [r["id_range"] for r in incoming.select("id_range").distinct().collect()]
-    try:
-        current = spark.read.parquet(target).where(F.col("id_range").isin(touched))
-        kept = current.join(incoming.select("rating_id"), "rating_id", "left_anti").select(*RATING_COLUMNS, "id_range")
-        merged = kept.unionByName(incoming)
-    except AnalysisException:
-        merged = incoming
-    # Materialise before overwriting: the merge reads the ranges it replaces.
-    merged.write.mode("overwrite").parquet(staging_dir)
-    (
-        spark.read.parquet(staging_dir)
-        .repartition("id_range")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_range")
-        .parquet(target)
-    )
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The merged events with their ``id_range``."""
+    log = read_if_written(spark, f"{target}/log", _RATINGS_LOG)
+    newest = log.groupBy("id_range").agg(F.max_by("version", "number").alias("version"))
+    # Both join columns are folder names, so other versions aren't read.
+    return read_if_written(spark, f"{target}/versions", _RATINGS).join(newest, ["version", "id_range"]).select(*RATING_COLUMNS, "id_range")
+
 
+def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_no: int, width: int = RANGE_WIDTH) -> None:
+    """Merges one batch into ``target`` by ``rating_id``, writing only touched id ranges.
 
-def merge_ratings(spark: SparkSession, batches: Sequence[DataFrame], target: str, scratch: str) -> DataFrame:
+    ``width`` must stay the same for every batch merged into a target.
+    """
+    id_range = F.floor(F.col("rating_id") / width).cast("long")
+    incoming = batch.select(*RATING_COLUMNS).dropDuplicates(["rating_id"]).withColumn("id_range", id_range)
+    touched = batch.select(id_range.alias("id_range")).distinct()
+    kept = read_merged(spark, target).join(touched, "id_range", "left_semi").join(batch.select("rating_id"), "rating_id", "left_anti")
+    version = uuid.uuid4().hex
+    merged = kept.select(*RATING_COLUMNS, "id_range").unionByName(incoming)
+    merged.repartition("id_range").write.partitionBy("id_range").parquet(f"{target}/versions/version={version}")
+    log = read_if_written(spark, f"{target}/log", _RATINGS_LOG)
+    _publish(log, f"{target}/log", batch_no, touched.withColumn("version", F.lit(version)))
+
+
+def merge_ratings(spark: SparkSession, batches: Sequence[DataFrame], target: str) -> DataFrame:
     """Applies the batches in order, skipping those already applied; returns the target."""
-    done = _applied(spark, target)
-    for i, batch in enumerate(batches):
-        if i in done:
-            continue
-        merge_batch(spark, target, batch, f"{scratch}/merge-{i:06d}")
-        _mark(spark, target, i)
-    return spark.read.parquet(target).select(*RATING_COLUMNS)
+    for i, batch in _pending(read_if_written(spark, f"{target}/log", _RATINGS_LOG), batches):
+        merge_batch(spark, target, batch, i)
+    return read_merged(spark, target).select(*RATING_COLUMNS)
 
 
 def _totals(ratings: DataFrame) -> DataFrame:
@@ -93,39 +89,30 @@ def _totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    o, n = old.alias("o"), new.alias("n")
-    return o.join(n, "user_id", "full_outer").select(
-        "user_id",
-        (F.coalesce("o.n", F.lit(0)) + F.coalesce("n.n", F.lit(0))).alias("n"),
-        (F.coalesce("o.s", F.lit(0)) + F.coalesce("n.s", F.lit(0))).cast("long").alias("s"),
-        F.least("o.first_day", "n.first_day").alias("first_day"),
-        F.greatest("o.last_day", "n.last_day").alias("last_day"),
-    )
+def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest totals of every subscriber."""
+    log = read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG)
+    rows = read_if_written(spark, f"{state_dir}/versions", _TOTALS).join(log.select("version", "number"), "version")
+    newest = rows.groupBy("user_id").agg(F.max_by(F.struct("n", "s", "first_day", "last_day"), "number").alias("t"))
+    return newest.select("user_id", "t.*")
 
 
 def update_activity(spark: SparkSession, batches: Sequence[DataFrame], state_dir: str) -> DataFrame:
-    """Running per-subscriber totals after every batch; returns the latest totals."""
-    previous = None
-    done = _applied(spark, state_dir)
-    for i, batch in enumerate(batches):
-        path = f"{state_dir}/version={i:06d}"
-        if i in done:
-            previous = spark.read.parquet(path)
-            continue
-        delta = _totals(batch)
-        if previous is None:
-            current = delta
-        else:
-            touched = delta.select("user_id")
-            untouched = previous.join(touched, "user_id", "left_anti")
-            current = untouched.unionByName(_combine(previous.join(touched, "user_id", "left_semi"), delta))
-        current.write.mode("overwrite").parquet(path)
-        _mark(spark, state_dir, i)
-        previous = spark.read.parquet(path)
-    if previous is None:
-        return spark.createDataFrame([], "user_id long, n long, s long, first_day date, last_day date")
-    return previous
+    """Adds each batch not yet applied to the totals of its subscribers; returns all totals."""
+    for i, batch in _pending(read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG), batches):
+        new, version = _totals(batch).alias("n"), uuid.uuid4().hex
+        old = read_totals(spark, state_dir).alias("o")
+        touched = new.join(old, "user_id", "left").select(
+            "user_id",
+            (F.col("n.n") + value_or_zero("o.n")).alias("n"),
+            (value_or_zero("n.s") + value_or_zero("o.s")).alias("s"),
+            F.least("n.first_day", "o.first_day").alias("first_day"),
+            F.greatest("n.last_day", "o.last_day").alias("last_day"),
+        )
+        touched.write.parquet(f"{state_dir}/versions/version={version}")
+        log = read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG)
+        _publish(log, f"{state_dir}/log", i, spark.createDataFrame([(version,)], "version string"))
+    return read_totals(spark, state_dir)
 
 
 def activity_mart(users: DataFrame, totals: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import incremental, marts, staging
@@ -27,11 +28,10 @@ def test_merge_equals_distinct_rows_and_repeats_harmlessly(spark, odd_dir):
     ratings = load_inputs(spark, odd_dir).user_ratings
     cuts = [int(c) for c in ratings.approxQuantile("rating_id", [0.25, 0.5, 0.75], 0.001)]
     batches = _batches(ratings, cuts)
-    work = tempfile.mkdtemp(prefix="marquee-merge-")
-    target = f"{work}/target"
-    incremental.merge_ratings(spark, batches[:2], target, f"{work}/scratch")
-    incremental.merge_batch(spark, target, batches[1], f"{work}/again")
-    got = incremental.merge_ratings(spark, batches, target, f"{work}/scratch")
+    target = tempfile.mkdtemp(prefix="marquee-merge-")
+    incremental.merge_ratings(spark, batches[:2], target)
+    incremental.merge_batch(spark, target, batches[1], 1)
+    got = incremental.merge_ratings(spark, batches, target)
     expected = ratings.distinct()
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -48,3 +48,20 @@ def test_incremental_activity_equals_full_rebuild(spark, odd_dir):
     got = incremental.activity_mart(users, totals)
     full = marts.build_user_activity(users, staging.stage_user_ratings(ratings))
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_merge_goes_on_after_a_stop_between_write_and_log(spark, monkeypatch):
+    rows = [(i, 1, i, 3, None) for i in range(9)]
+    schema = "rating_id long, user_id long, movie_id long, rating int, rating_date date"
+    batches = [spark.createDataFrame(rows[k : k + 3], schema) for k in (0, 3, 6)]
+    target = tempfile.mkdtemp(prefix="marquee-merge-")
+    incremental.merge_ratings(spark, batches[:1], target)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(incremental, "_publish", stop)
+        incremental.merge_ratings(spark, batches, target)
+    assert incremental.read_merged(spark, target).count() == 3
+    assert sorted(r.rating_id for r in incremental.merge_ratings(spark, batches, target).collect()) == list(range(9))
