@@ -23,13 +23,13 @@ def salted_inner_join(
     right: DataFrame,
     key: str,
     hot_rows: int = 50_000,
-    buckets: int = 32,
 ) -> DataFrame:
     """Inner equi-join on ``key`` that splits keys frequent on the left.
 
     Keys with more than ``hot_rows`` left rows are hot. Their left rows are
-    spread over ``buckets`` salts by a hash of the whole row, and their right
-    rows are copied once per salt, so no task receives all rows of a hot key.
+    spread over salts by a hash of the whole row, one for every ``hot_rows``
+    rows of the key, and their right rows are copied once per salt, so no task
+    receives all rows of a hot key.
     Other keys join on salt 0 without copies. The result equals a plain inner
     join.
     """
@@ -39,18 +39,18 @@ def salted_inner_join(
         .groupBy(key)
         .count()
         .where(F.col("count") > hot_rows)
-        .select(key, F.lit(True).alias(hot))
+        .select(key, F.ceil(F.col("count") / hot_rows).alias(hot))
     )
     left_s = left.join(counts, key, "left").withColumn(
         salt,
-        F.when(F.col(hot), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(
+        F.when(F.col(hot).isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col(hot))).otherwise(
             F.lit(0).cast("long")
         ),
     ).drop(hot)
     right_s = right.join(counts, key, "left").withColumn(
         salt,
         F.explode(
-            F.when(F.col(hot), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
+            F.when(F.col(hot).isNotNull(), F.sequence(F.lit(0).cast("long"), F.col(hot) - 1)).otherwise(
                 F.array(F.lit(0).cast("long"))
             )
         ),

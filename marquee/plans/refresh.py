@@ -2,7 +2,8 @@
 
 Every run rebuilds its tables in full from the raw inputs, so a rerun, or a
 restart after a stop or failure, ends with the same tables as one clean run.
-Each table is written through Spark's committer and replaced as a whole.
+Each table is replaced as a whole once its new version is written. A step that
+fails is named in the error.
 Downstream steps read the published tables back instead of recomputing
 them, which also cuts the lineage between steps.
 
@@ -39,20 +40,26 @@ def parquet_sources(spark: SparkSession, source_dir: str) -> dict[str, Callable[
     return {name: (lambda n=name: table_scan(spark, source_dir, n)) for name in schemas.INPUTS}
 
 
-def _publish(spark: SparkSession, df: DataFrame, target: str, name: str, report: list) -> DataFrame:
-    write_table(df, target, name)
-    back = read_table(spark, target, name)
-    report.append((name, back.count()))
-    return back
-
-
-def _step(name: str, fn, *args):
+def _step(name: str, fn: Callable, *args):
     try:
         return fn(*args)
     except Exception as exc:
         raise RefreshError(f"refresh step {name} failed: {exc}") from exc
 
 
+def _publish(target: str, name: str, report: list, build: Callable[..., DataFrame], *args) -> DataFrame:
+    """Builds and writes a table as one step, and returns it read back."""
+
+    def run() -> DataFrame:
+        df = build(*args)
+        write_table(df, target, name)
+        back = read_table(df.sparkSession, target, name)
+        report.append((name, back.count()))
+        return back
+
+    return _step(name, run)
+
+
 def _load(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], target: str) -> Inputs:
     landing_dir = f"{target.rstrip('/')}/landing"
     report = landing.raw_load(spark, sources, landing_dir)
@@ -62,22 +69,15 @@ def _load(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], t
     return Inputs(**{name: read_table(spark, landing_dir, name) for name in schemas.INPUTS})
 
 
-def _transform(spark: SparkSession, inputs: Inputs, target: str, report: list) -> dict[str, DataFrame]:
-    staged = staging.publish_staging(inputs)
-    dim = _publish(
-        spark,
-        warehouse.build_dim_movies(staged["stg_movies"], staged["stg_movie_genres"], staged["stg_genres"]),
-        target,
-        "dim_movies",
-        report,
-    )
-    fct = _publish(spark, warehouse.build_fct_ratings(inputs.user_ratings), target, "fct_ratings", report)
+def _transform(inputs: Inputs, target: str, report: list) -> dict[str, DataFrame]:
+    staged = _step("staging", staging.publish_staging, inputs)
+    catalogue = (staged["stg_movies"], staged["stg_movie_genres"], staged["stg_genres"])
+    dim = _publish(target, "dim_movies", report, warehouse.build_dim_movies, *catalogue)
+    fct = _publish(target, "fct_ratings", report, warehouse.build_fct_ratings, inputs.user_ratings)
     ratings = fct.withColumnRenamed("rated_at", "rating_date")
-    performance = _publish(spark, marts.build_movie_performance(dim, ratings), target, "mart_movie_performance", report)
-    genres = _publish(spark, marts.build_genre_analysis(performance), target, "mart_genre_analysis", report)
-    activity = _publish(
-        spark, marts.build_user_activity(staged["stg_users"], ratings), target, "mart_user_activity", report
-    )
+    performance = _publish(target, "mart_movie_performance", report, marts.build_movie_performance, dim, ratings)
+    genres = _publish(target, "mart_genre_analysis", report, marts.build_genre_analysis, performance)
+    activity = _publish(target, "mart_user_activity", report, marts.build_user_activity, staged["stg_users"], ratings)
     return {
         **staged,
         "dim_movies": dim,
@@ -97,7 +97,7 @@ def run_transform(spark: SparkSession, sources: Mapping[str, Callable[[], DataFr
     """Load, stage, and write the dimension, fact and marts under ``target``."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    _step("transform", _transform, spark, inputs, target, report)
+    _transform(inputs, target, report)
     return _report(spark, report)
 
 
@@ -105,54 +105,30 @@ def run_daily(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]
     """The scheduled run: transform, then retrain and write the recommendations."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    tables = _step("transform", _transform, spark, inputs, target, report)
-    _step(
-        "ai_recommendations",
-        _publish,
-        spark,
-        recommend.build_recommendations(tables["ratings"]),
-        target,
-        "ai_recommendations",
-        report,
-    )
+    tables = _transform(inputs, target, report)
+    _publish(target, "ai_recommendations", report, recommend.build_recommendations, tables["ratings"])
     return _report(spark, report)
 
 
-def _train(spark: SparkSession, tables: dict[str, DataFrame], target: str, report: list) -> dict[str, DataFrame]:
+def _train(tables: dict[str, DataFrame], target: str, report: list) -> dict[str, DataFrame]:
     ratings, activity = tables["ratings"], tables["mart_user_activity"]
-    recs = _step(
-        "ai_recommendations", _publish, spark, recommend.build_recommendations(ratings), target,
-        "ai_recommendations", report,
-    )
-    churn_scores = _step(
-        "ai_churn_predictions", _publish, spark, churn.build_churn_predictions(activity, ratings), target,
-        "ai_churn_predictions", report,
-    )
-    segmented = _step(
-        "ai_user_segments", _publish, spark, segments.build_user_segments(activity), target,
-        "ai_user_segments", report,
-    )
-    return {"ai_recommendations": recs, "ai_churn_predictions": churn_scores, "ai_user_segments": segmented}
+    steps = {
+        "ai_recommendations": (recommend.build_recommendations, ratings),
+        "ai_churn_predictions": (churn.build_churn_predictions, activity, ratings),
+        "ai_user_segments": (segments.build_user_segments, activity),
+    }
+    return {name: _publish(target, name, report, *step) for name, step in steps.items()}
 
 
 def run_full(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], target: str) -> DataFrame:
     """Transform, train the three models, enrich recommendations, run the checks."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    tables = _step("transform", _transform, spark, inputs, target, report)
-    models = _train(spark, tables, target, report)
-    _step(
-        "user_recommendations",
-        _publish,
-        spark,
-        recommend.enrich_recommendations(models["ai_recommendations"], tables["stg_users"], tables["dim_movies"]),
-        target,
-        "user_recommendations",
-        report,
-    )
-    _step(
-        "quality_report", _publish, spark, quality.build_quality_report(tables), target, "quality_report", report
-    )
+    tables = _transform(inputs, target, report)
+    models = _train(tables, target, report)
+    lookups = (models["ai_recommendations"], tables["stg_users"], tables["dim_movies"])
+    _publish(target, "user_recommendations", report, recommend.enrich_recommendations, *lookups)
+    _publish(target, "quality_report", report, quality.build_quality_report, tables)
     return _report(spark, report)
 
 
@@ -176,11 +152,11 @@ def run_insights(spark: SparkSession, sources: Mapping[str, Callable[[], DataFra
     """Rebuild marts and models, then write the seven dashboard datasets."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    tables = _step("transform", _transform, spark, inputs, target, report)
-    tables.update(_train(spark, tables, target, report))
+    tables = _transform(inputs, target, report)
+    tables.update(_train(tables, target, report))
     dashboards: list = []
-    for name, df in build_insights(tables).items():
-        _step(name, _publish, spark, df, target, name, dashboards)
+    for name, df in _step("dashboards", build_insights, tables).items():
+        _publish(target, name, dashboards, lambda df=df: df)
     return _report(spark, dashboards)
 
 

@@ -6,6 +6,8 @@
   the first name), for personalised rows on the home screen.
 - :func:`build_title_trend_monthly`: per title and month, rating volume and
   exact two-decimal mean score, to spot rising and fading titles.
+- :func:`build_signup_cohort_retention`: per sign-up month, the share of its
+  subscribers who still rate in each later month.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import exact_round
+from marquee.functions.columns import exact_round, guarded_percentage, sql_exact_round
 from marquee.plans import staging
 from marquee.sources.tables import table_scan
 from marquee.plans.warehouse import genre_links
@@ -37,6 +39,25 @@ SELECT user_id, genre, events,
 FROM c
 """
 
+#: DuckDB SQL: subscribers per sign-up month who rate in each month since.
+SIGNUP_COHORT_RETENTION_SQL = f"""
+WITH u AS (SELECT user_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
+           FROM users WHERE signup_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM u GROUP BY cohort_month),
+a AS (
+    SELECT u.cohort_month,
+           CAST(date_diff('month', u.cohort_month, CAST(date_trunc('month', r.rating_date) AS DATE)) AS INTEGER)
+               AS months_since_signup,
+           count(DISTINCT u.user_id) AS active_users
+    FROM u JOIN user_ratings r ON r.user_id = u.user_id
+    WHERE date_trunc('month', r.rating_date) >= u.cohort_month
+    GROUP BY ALL
+)
+SELECT cohort_month, months_since_signup, cohort_size, active_users,
+       {sql_exact_round("100 * active_users", "cohort_size")} AS retention_percentage
+FROM a JOIN sizes USING (cohort_month)
+"""
+
 #: DuckDB SQL: rating volume and mean score per title and month.
 TITLE_TREND_MONTHLY_SQL = """
 SELECT movie_id, CAST(date_trunc('month', rating_date) AS DATE) AS rated_month,
@@ -110,3 +131,22 @@ def title_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_title_trend_monthly(staging.stage_user_ratings(table_scan(spark, source_dir, "user_ratings")))
 
 
+def build_signup_cohort_retention(users: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per sign-up month and month since, how many of its subscribers rate something.
+
+    Undated events, months before the sign-up and subscribers without a sign-up
+    day don't count. Months without an active subscriber have no row.
+    """
+    members = users.where("signup_date is not null").select("user_id", F.trunc("signup_date", "month").alias("cohort_month"))
+    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months = ratings.where("rating_date is not null").select("user_id", F.trunc("rating_date", "month").alias("month")).distinct()
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = members.join(months, "user_id").where("month >= cohort_month")
+    active = active.groupBy("cohort_month", since.alias("months_since_signup")).agg(F.count("*").alias("active_users"))
+    percentage = guarded_percentage("active_users", "cohort_size").alias("retention_percentage")
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since_signup", "cohort_size", "active_users", percentage)
+
+
+def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What share of each month's new subscribers is still rating later."""
+    return build_signup_cohort_retention(table_scan(spark, source_dir, "users"), table_scan(spark, source_dir, "user_ratings"))

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from marquee.sources.sinks import read_if_written
 from marquee.streaming.sources import ROCKSDB, rating_stream, state_store
 
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rating_date"]
@@ -89,7 +91,8 @@ def _router():
             failed = pdf["reason0"].notna().to_numpy()
             ids = pdf["rating_id"].to_numpy()
             known = pdf["rating_id"].isin(seen).to_numpy()
-            repeat = pdf["rating_id"].where(~failed).duplicated(keep="first").to_numpy() & ~failed
+            repeat = np.zeros(len(pdf), bool)
+            repeat[~failed] = pdf["rating_id"][~failed].duplicated(keep="first").to_numpy()
             clean = ~failed & ~known & ~repeat
             reason = pdf["reason0"].astype(object).to_numpy().copy()
             reason[~failed & ~clean] = "redelivered"
@@ -156,10 +159,7 @@ def read_routed(spark: SparkSession, out: str) -> DataFrame:
     clean_schema = "rating_id bigint, user_id bigint, movie_id bigint, rating int, rating_date date"
     parts = []
     for name, status in [("ratings_clean", "clean"), ("ratings_quarantine", "quarantined")]:
-        try:
-            df = spark.read.parquet(f"{out}/{name}")
-        except Exception:
-            df = spark.createDataFrame([], clean_schema + ("" if status == "clean" else ", reason string"))
+        df = read_if_written(spark, f"{out}/{name}", clean_schema + ("" if status == "clean" else ", reason string"))
         if "reason" not in df.columns:
             df = df.withColumn("reason", F.lit(None).cast("string"))
         parts.append(df.select(*RATING_COLUMNS, F.lit(status).alias("status"), "reason"))

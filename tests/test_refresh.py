@@ -44,3 +44,20 @@ def test_full_refresh_writes_every_table(spark, small_dir):
     assert report["user_recommendations"] == report["ai_recommendations"]
     for table, rows in report.items():
         assert read_table(spark, target, table).count() == rows
+
+
+@pytest.mark.parametrize("module,name,table", [
+    (refresh.recommend, "build_recommendations", "ai_recommendations"),
+    (refresh.churn, "build_churn_predictions", "ai_churn_predictions"),
+    (refresh.segments, "build_user_segments", "ai_user_segments"),
+])
+def test_a_failing_model_is_named(spark, monkeypatch, module, name, table):
+    def fail(*args):
+        raise ValueError("no model")
+
+    tables = {"ratings": spark.range(1), "mart_user_activity": spark.range(1)}
+    for other, build in [(refresh.recommend, "build_recommendations"), (refresh.churn, "build_churn_predictions"), (refresh.segments, "build_user_segments")]:
+        monkeypatch.setattr(other, build, lambda *args: spark.range(1))
+    monkeypatch.setattr(module, name, fail)
+    with pytest.raises(refresh.RefreshError, match=f"step {table} failed: no model"):
+        refresh._train(tables, tempfile.mkdtemp(prefix="marquee-warehouse-"), [])

@@ -105,14 +105,33 @@ def test_approx_neighbour_reports_exact_similarity(spark):
         others = [sim[i, j] for j in range(len(users)) if j != i and shared[i, j]]
         if others:
             best[u] = max(others)
-    got = recommend.build_approx_nearest_neighbour(_cells(spark, rows), max_raters=8).collect()
+    got = recommend.build_approx_nearest_neighbour(_cells(spark, rows)).collect()
     index = {u: i for i, u in enumerate(users)}
     assert {r.user_id for r in got} == set(best)
-    close = 0
     for r in got:
         assert r.neighbour_id != r.user_id
         assert r.similarity == pytest.approx(min(sim[index[r.user_id], index[r.neighbour_id]], 1.0), abs=1e-12)
-        close += r.similarity >= 0.9 * best[r.user_id] - 1e-12
-    assert close >= 0.5 * len(got)
-    full = recommend.build_approx_nearest_neighbour(_cells(spark, rows), max_raters=1000).collect()
-    assert all(r.similarity >= best[r.user_id] - 1e-12 for r in full)
+        assert r.similarity >= best[r.user_id] - 1e-9
+
+
+def test_running_max_without_exchange_reuse(spark):
+    rows = [((i * 7919) % 20011, i % 997) for i in range(20011)]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = dict(prefix.running_max_before(spark.createDataFrame(rows, "k long, v long"), "k", "v", "w").select("k", "w").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    top = None
+    for k, v in sorted(rows):
+        assert got[k] == top
+        top = v if top is None else max(top, v)
+
+
+def test_only_reachable_candidates_are_needed(spark):
+    # Everyone shares the neighbour 1, who liked titles 0 to 29; subscriber u has seen the first u of them.
+    rows = [(1, m, 5.0) for m in range(30)] + [(u, m, 4.0) for u in range(2, 12) for m in range(u)]
+    shared = spark.createDataFrame([(u, 1) for u in range(2, 12)], "user_id long, neighbour_id long")
+    some = recommend.build_candidates(_cells(spark, rows), shared, lowest=5)
+    picks = sorted(tuple(r) for r in recommend.first_n_per_user(some).collect())
+    assert picks == [(u, u + k) for u in range(2, 12) for k in range(5)]
+    assert some.count() == 50
