@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and a salted join for hot keys."""
+"""A join that splits hot keys."""
 
 from __future__ import annotations
 
@@ -6,18 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, and the join falls back to a shuffle join (which adaptive
-    execution may still turn into a broadcast from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def salted_inner_join(
     left: DataFrame,
     right: DataFrame,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import array_or_empty, surrogate_key
-from marquee.operators.joins import bounded_broadcast
 from marquee.plans import staging
 from marquee.session import fresh_dir
 from marquee.sources.sinks import write_table
@@ -52,7 +51,7 @@ def genre_names_by_movie(movie_genres: DataFrame, genres: DataFrame) -> DataFram
     grouped. Names sort by code point (Spark's binary string order); a link
     listed twice contributes its name twice.
     """
-    names = bounded_broadcast(genres.select("genre_id", "genre_name"))
+    names = genres.select("genre_id", "genre_name")
     return (
         movie_genres.join(names, "genre_id", "inner")
         .groupBy("movie_id")
@@ -64,7 +63,7 @@ def genre_links(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -
     """Genre name per link of a known title to a known genre; doubled links stay doubled."""
     known = movies.select("movie_id").where(F.col("movie_id").isNotNull())
     return (
-        movie_genres.join(bounded_broadcast(genres.select("genre_id", "genre_name")), "genre_id")
+        movie_genres.join(genres.select("genre_id", "genre_name"), "genre_id")
         .join(known, "movie_id", "left_semi")
         .select("movie_id", F.col("genre_name").alias("genre"))
     )

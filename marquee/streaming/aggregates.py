@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import elapsed_days, exact_round
-from marquee.operators.joins import bounded_broadcast
 from marquee.plans.marts import NEGATIVE, POSITIVE
 from marquee.plans.warehouse import genre_links
 from marquee.streaming.sources import ROCKSDB, rating_stream, state_store
@@ -88,7 +87,7 @@ def genre_state(events: DataFrame, links: DataFrame) -> DataFrame:
     """Per genre: each event counts once per listing of the genre on its title."""
     r = F.col("rating")
     return (
-        events.join(bounded_broadcast(links, 5_000_000), "movie_id")
+        events.join(links, "movie_id")
         .groupBy("genre")
         .agg(
             F.count(r).alias("total_ratings"),
