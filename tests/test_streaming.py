@@ -87,3 +87,22 @@ def test_quarantine_matches_batch_classification(spark, arrivals):
     got = dedup.quarantine_stream(spark, arrivals, target, users, movies, files_per_batch=1)
     batch = quality.classify_ratings(spark.createDataFrame(EVENTS, schemas.USER_RATINGS), users, movies)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_ids_beyond_double_precision_stay_apart():
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    from marquee.streaming import dedup
+
+    big = 2**53
+    rows = pd.DataFrame({
+        "rating_id": [big, big + 1, big + 1, big + 2], "user_id": 1, "movie_id": 1, "rating": 3, "rating_date": None,
+        "reason0": [None, None, None, "bad_rating"],
+    })
+    kept = []
+    state = SimpleNamespace(exists=False, update=kept.append)
+    (out,) = dedup._router()((0,), iter([rows]), state)
+    assert out["reason"].tolist() == [None, None, "redelivered", "bad_rating"]
+    assert kept == [([big, big + 1],)]
