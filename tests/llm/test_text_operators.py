@@ -121,6 +121,15 @@ def test_spread_lines_stay_in_one_document(spark):
     assert got[8].emptied and got[10].text == "twice"
 
 
+def test_short_lines_on_many_sites_by_chance_stay(spark):
+    draw, common = random.Random(7), words(12, 20)
+    rows = [(i, f"{' '.join(draw.choices(common, k=40))}\n{draw.choice(common)}.\nHome", f"s{i % 10}") for i in range(400)]
+    rows += [(400 + i, f"{common[i]}.", "s1") for i in range(20)]
+    got = {r.doc_id: r for r in line_dedup.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i].text == text.removesuffix("\nHome" if i else "") for i, text, _ in rows)
+    assert not any(r.emptied for r in got.values())
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 37 % 200)), None if i % 3 == 0 else f"s{i % 3}") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
