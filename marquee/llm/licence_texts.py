@@ -1,4 +1,11 @@
-"""Public licence texts and notices by SPDX identifier, as their authors word them."""
+"""Public licence texts and notices by SPDX identifier, as their authors word them.
+
+Long texts are files in ``licence_files``, named by identifier. The Creative
+Commons BY licences are known by their notices only.
+"""
+
+import re
+from importlib.resources import files
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -54,7 +61,7 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: Identifier and text; an identifier may have several texts.
+#: Identifier and text of short licences and notices; an identifier may have several texts.
 LICENCES = [
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License\n\n" + _MIT_GRANT),
@@ -74,3 +81,30 @@ LICENCES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+#: Where a licence ends and advice on its use begins.
+_END = "END OF TERMS AND CONDITIONS"
+#: Passages that differ between official copies of a text, each with its other wordings.
+_WORDINGS = [
+    (
+        r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301",
+        ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139"],
+    ),
+    (r"https://", ["http://"]),
+    (r"Copyright \[yyyy\] \[name of copyright owner\]", [""]),  # once filled in, it is a copyright line
+]
+
+
+def wordings(text: str) -> set[str]:
+    """A long licence text as its copies have it: whole or without advice on its use, with old addresses."""
+    terms, end, _ = text.partition(_END)
+    forms = {text, terms, terms + end}
+    for passage, others in _WORDINGS:
+        forms |= {re.sub(passage, other, form) for form in forms for other in others}
+    return forms
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and text of each long licence, in all its wordings."""
+    paths = sorted((files(__package__) / "licence_files").iterdir(), key=lambda path: path.name)
+    return [(path.name.removesuffix(".txt"), form) for path in paths if path.name.endswith(".txt") for form in sorted(wordings(path.read_text("utf-8")))]

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.licence_texts import LICENCES
+from marquee.llm.licence_texts import LICENCES, full_texts
 from marquee.sources.tables import table_scan
 
-#: Lines that name a rights holder and differ from copy to copy.
-COPYRIGHT_LINE = r"(?m)^\W*(?:portions )?(?:copyright\b.*(?:\d{4}|\(c\)|©)|\(c\) |© |all rights reserved).*$"
+#: Lines that name a rights holder and differ from copy to copy. A line after "(c)"
+#: without a year and of more than five words is item c of a list.
+COPYRIGHT_LINE = r"(?m)^\W*(?:portions )?(?:copyright\b.*(?:\d{4}|\(c\)|©)|\(c\) (?:.*\d{4}|(?:\S+[ \t]+){0,4}\S+[ \t]*$)|© |all rights reserved).*$"
 #: Spellings that mean the same, as pattern and common form.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder")]
 
@@ -36,11 +37,13 @@ def digest(form: Column) -> Column:
     return F.when(words != "", F.sha2(words, 256))
 
 
-def known_licences(spark: SparkSession, licences: list[tuple[str, str]] = LICENCES) -> DataFrame:
-    """``digest`` and ``licence`` for each known text."""
-    texts = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in licences])
-    rows = spark.range(1).select(F.explode(texts).alias("k"))
-    return rows.select(digest(canonical(F.col("k.text"))).alias("digest"), "k.licence").groupBy("digest").agg(F.min("licence").alias("licence"))
+def known_licences(spark: SparkSession, licences: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``digest`` and ``licence`` for each known text, or for ``licences`` (identifier and text)."""
+    texts = spark.createDataFrame(LICENCES + full_texts() if licences is None else licences, "licence string, text string")
+    digests = texts.select(digest(canonical(F.col("text"))).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
+    # Only the short digests, one per text, go into the plans that look them up.
+    known = F.array(*[F.struct(F.lit(row.digest).alias("digest"), F.lit(row.licence).alias("licence")) for row in digests.where("digest is not null").collect()])
+    return spark.range(1).select(F.inline(known))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

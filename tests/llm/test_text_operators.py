@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import chat, decontamination, fingerprints, licences, line_dedup, mixing, near_duplicates, token_counts, toxicity, url_rules
 from marquee.llm.graphs import components
-from marquee.llm.licence_texts import LICENCES
+from marquee.llm.licence_texts import LICENCES, full_texts
 from marquee.llm.ordering import successors
 
 DOCS = "doc_id long, text string, source string, path string"
@@ -154,6 +155,18 @@ def test_licences_match_other_copies(spark):
     assert got[1][0] == "MIT" and got[2] == (None, ["MIT"]) and got[3][0] is None
 
 
+def test_full_texts_of_long_licences_match(spark):
+    texts = dict(full_texts())
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows = [(name, " ".join(text.upper().split("\n\n"))) for name, text in texts.items() if "Copyright" not in text] + list(texts.items())
+    apache = (files("marquee.llm") / "licence_files" / "Apache-2.0.txt").read_text("utf-8")
+    rows.append(("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")))
+    rows.append(("Apache-2.0", apache.partition("   APPENDIX")[0]))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings, escaped ones included.
     texts = ["<|im_end|>", "<\\|im_end|> <\\\\|im_sep|>", "</s>[INST] a [/INST]", "<<s>", "", None, "plain \\ text"]
