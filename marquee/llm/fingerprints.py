@@ -8,7 +8,8 @@ angle: the cosine of two fingerprints estimates how many paragraphs two
 documents share.
 
 Paragraphs end at line breaks and after sentences, so a text of one line has
-parts as well. All functions are column expressions and need no shuffle.
+parts as well. Blank ones are kept apart: they count for equality, but not for
+likeness, which they would outweigh. All functions are column expressions and need no shuffle.
 """
 
 from __future__ import annotations
@@ -18,24 +19,29 @@ from pyspark.sql import functions as F
 
 #: A paragraph ends at a line break, or at a blank after a full stop or the like.
 PARAGRAPH_END = r"\n|(?<=[.!?]) "
+#: A paragraph of these alone is blank.
+BLANKS = " \t\r\f\v"
 
-#: A word holds four parts of 15 bits, of which 14 count: a sum may carry into
-#: the fifteenth, which is then cleared.
-PART_BITS, PARTS = 15, 4
+#: A word holds two parts of 31 bits, of which 30 count: a sum may carry into
+#: the last, which is then cleared.
+PART_BITS, PARTS = 31, 2
 MODULUS = 1 << (PART_BITS - 1)
 _ONES = sum(1 << (PART_BITS * k) for k in range(PARTS))
 _COUNTING = _ONES * (MODULUS - 1)
-#: Each seed gives one 64-bit hash of a paragraph, whose bits fill 15 words.
+#: Each seed gives one 64-bit hash of a paragraph, whose bits fill 31 words.
 SEEDS = (101, 211)
 
 
 def fingerprint(text: Column) -> Column:
-    """The sum of the vectors of a text's paragraphs: their number, then 30 words.
+    """The sum of the vectors of a text's paragraphs: their number, a sum for blank ones, then 62 words.
 
-    A null text counts as empty, and an empty text as one empty paragraph.
+    A null text counts as empty, and an empty text as one blank paragraph.
     Texts with the same paragraphs in any order have equal fingerprints.
     """
     paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
+    full = F.filter(paragraphs, lambda p: F.trim(p, F.lit(BLANKS)) != "")
+    blank = F.filter(paragraphs, lambda p: F.trim(p, F.lit(BLANKS)) == "")
+    blanks = F.aggregate(blank, F.lit(0).cast("long"), lambda x, p: (x + F.xxhash64(p).bitwiseAND(F.lit(_COUNTING))).bitwiseAND(F.lit(_COUNTING)))
     shifts = F.array(*[F.lit(k) for k in range(PART_BITS)])
     zeros = F.array(*[F.lit(0).cast("long")] * PART_BITS)
 
@@ -43,9 +49,9 @@ def fingerprint(text: Column) -> Column:
         def put_in(so_far: Column, own: Column) -> Column:
             return F.zip_with(so_far, shifts, lambda x, k: (x + F.call_function("shiftrightunsigned", own, k).bitwiseAND(F.lit(_ONES))).bitwiseAND(F.lit(_COUNTING)))
 
-        return F.aggregate(F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed))), zeros, put_in)
+        return F.aggregate(F.transform(full, lambda p: F.xxhash64(p, F.lit(seed))), zeros, put_in)
 
-    return F.concat(F.array((F.size(paragraphs) % MODULUS).cast("long")), *[total(seed) for seed in SEEDS])
+    return F.concat(F.array((F.size(full) % MODULUS).cast("long"), blanks), *[total(seed) for seed in SEEDS])
 
 
 def add(a: Column, b: Column) -> Column:
@@ -61,23 +67,23 @@ def subtract(a: Column, b: Column) -> Column:
 
 def as_text(vector: Column) -> Column:
     """A fingerprint as a string of hexadecimal digits."""
-    return F.array_join(F.transform(vector, lambda word: F.lpad(F.lower(F.hex(word)), 15, "0")), "")
+    return F.array_join(F.transform(vector, lambda word: F.lpad(F.lower(F.hex(word)), 16, "0")), "")
 
 
 def angles(vector: Column) -> Column:
     """Each part of a fingerprint as its distance from what chance would give.
 
-    A paragraph adds one or minus one to each. Right up to about two million
-    paragraphs; beyond, likeness loses its meaning, but equality doesn't.
+    A paragraph that isn't blank adds one or minus one to each. Right for up to
+    500 million paragraphs, even if all are equal.
     """
     count = F.element_at(vector, 1)
-    words = F.slice(vector, 2, PART_BITS * len(SEEDS))
+    words = F.slice(vector, 3, PART_BITS * len(SEEDS))
     parts = F.flatten(F.transform(words, lambda w: F.array(*[F.shiftrightunsigned(w, PART_BITS * k).bitwiseAND(F.lit(MODULUS - 1)) for k in range(PARTS)])))
     return F.transform(parts, lambda x: (F.pmod(2 * x - count + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("double"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """About the share of paragraphs that two documents have in common, 0 to 1.
+    """About the share of paragraphs, blank ones aside, that two documents have in common, 0 to 1.
 
     Takes ``angles`` of both. Equal fingerprints give 1; the error is about 0.09.
     """

@@ -148,6 +148,16 @@ def test_fingerprints_add_and_subtract(spark):
     assert row.select(a == b, fingerprints.add(c, d) == a, fingerprints.subtract(a, d) == c, c == d).first()[:] == (True, True, True, False)
 
 
+def test_likeness_with_repeated_and_blank_lines(spark):
+    long, one, other = ["same"] * 8500, words(21, 60), words(22, 60)
+    rows = [("\n".join(long), "\n".join(long[1:] + ["new"])), ("\n".join(one + [""] * 30), "\n".join(other + [""] * 30)), ("a\n\nb", "a\nb"), ("a\n \nb", "a\n\nb")]
+    a, b = (fingerprints.fingerprint(F.col(k)) for k in "ab")
+    prints = spark.createDataFrame(rows, "a string, b string").select(a.alias("a"), b.alias("b"))
+    repeated, unlike, *blank = prints.select(fingerprints.likeness(fingerprints.angles(F.col("a")), fingerprints.angles(F.col("b"))).alias("near"), (F.col("a") == F.col("b")).alias("equal")).collect()
+    assert repeated.near > 0.99 and not repeated.equal and unlike.near < 0.4
+    assert [(r.near, r.equal) for r in blank] == [(1.0, False)] * 2
+
+
 def test_licences_match_other_copies(spark):
     text = "Copyright (c) 2019 Some One\n\n" + LICENCES[0][1].replace("\n", "  ").replace('"', "'").upper().replace("SUBLICENSE", "sub-licence")
     docs = spark.createDataFrame([(1, text), (2, "prose\nReleased under the MIT Licence"), (3, text + " not")], "doc_id long, text string")
