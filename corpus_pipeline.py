@@ -14,7 +14,7 @@ from marquee.llm.line_dedup import remove_spread_lines
 from marquee.llm.mixing import cyclic_weights, mix_sources
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.toxicity import fit_on_open_labels, score_documents
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, materialize
 from marquee.sources.tables import table_scan
 
 
@@ -33,9 +33,17 @@ def drop_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    repeated = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    Of rows that share an id and a text, one stays. Rows without an id all stay.
+    """
+    ids = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    ids = materialize(ids.where("not kept or n > 1"))
+    single = docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    delivered_again = ids.where("kept").select("doc_id")
+    if delivered_again.isEmpty():
+        return single
+    return single.unionByName(docs.join(delivered_again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +55,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How often the training mix reads each document; sources weigh 1, 2, 3 in turn.
 
-    Documents that the mix doesn't read are left out.
+    Documents that the mix doesn't read are left out. Rows are told apart by a
+    key of their own, so ids may be null or repeated.
     """
-    taken = mix_sources(docs, cyclic_weights(docs)).where("copies > 0").drop("source")
-    return docs.join(taken, "doc_id").select(*docs.columns, "size", "source_size", "target", "copies", "taken")
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    taken = mix_sources(keyed, cyclic_weights(docs), keep=["row_key"]).where("copies > 0").drop("source", "doc_id")
+    return keyed.join(taken, "row_key").select(*docs.columns, "size", "source_size", "target", "copies", "taken")
 
 
 STAGES = [

@@ -54,13 +54,14 @@ def targets(sizes: DataFrame, max_copies: float) -> DataFrame:
         share = left / weight
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 7, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix reads each document.
 
     ``docs`` has ``doc_id``, ``text``, ``source``; ``weights`` has ``source`` and
     ``weight`` (above zero). Returns one row per input row: ``doc_id``, ``size``
     (words), ``source``, ``source_size``, ``target`` (words of its source),
-    ``copies`` and ``taken`` (``copies`` times ``size``). The words taken from a
+    ``copies`` and ``taken`` (``copies`` times ``size``), then the columns of
+    ``docs`` that ``keep`` names. The words taken from a
     source differ from its target by less than one document's size, mostly far
     less. The same rows and ``seed`` give the same mix.
 
@@ -69,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed:
     counted on their own.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11).cast("double")
-    rows = docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", ((draw + 0.5) / float(1 << 53)).alias("draw"))
+    rows = docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", ((draw + 0.5) / float(1 << 53)).alias("draw"), *keep)
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     sizes = rows.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("source_size"))
     given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
@@ -113,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed:
         gaps = gaps.select("gap_of", (F.col("gap") - F.coalesce("size", F.lit(0))).alias("gap"))
     empty = placed.where("size = 0").select(*rows.columns, "of", "source_size", "target", F.lit(0).cast("long").alias("copies"))
     out = taken.unionByName(empty)
-    return out.select("doc_id", "size", "source", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return out.select("doc_id", "size", "source", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep)
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import chat, decontamination, fingerprints, licences, line_dedup, mixing, near_duplicates, token_counts, toxicity, url_rules
 from marquee.llm.graphs import components
 from marquee.llm.licence_texts import LICENCES, full_texts
@@ -142,6 +143,15 @@ def test_mix_meets_targets_and_repeats(spark):
         assert max(r.copies for r in own) <= 3
 
 
+def test_corpus_stages_take_null_and_repeated_ids(spark):
+    texts = [" ".join(words(30 + i, 20)) for i in range(5)]
+    rows = [(1, texts[0], "a"), (2, texts[1], "a"), (2, texts[1], "a"), (2, texts[1], "a"), (None, texts[2], "a"), (None, texts[3], "a"), (3, texts[4], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sorted(r.text for r in mixed) == sorted(text for _, text, _ in rows) and {r.copies for r in mixed} == {1}
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == sorted(texts)
+
+
 def test_fingerprints_add_and_subtract(spark):
     row = spark.createDataFrame([("one\ntwo\nthree", "three\none\ntwo", "one\ntwo", "three")], "a string, b string, c string, d string")
     a, b, c, d = (fingerprints.fingerprint(F.col(k)) for k in "abcd")
