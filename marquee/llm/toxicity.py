@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.words import PLAIN, word_hashes
+from marquee.session import materialize
 from marquee.sources.tables import table_scan
 
-#: Words share this many slots, as a power of two, so the table of scores has a fixed size.
-SLOT_BITS = 18
-#: Leading bytes that make a word's stem: inflected and compound words share one.
-STEM_BYTES = 6
+#: Leading characters that make a word's stem: inflected and compound words share one.
+STEM = 6
 #: Labelled documents that a model is fitted on, at most.
 MAX_LABELLED = 40_000
 #: Occurrences of a word that count in one document, so that no single text decides.
@@ -42,28 +41,26 @@ NEUTRAL = -0.5
 
 @dataclass
 class Model:
-    """Word scores by slot, extreme-value parameters and calibration."""
+    """The words that speak for toxicity (sorted hashes) with their scores, extreme-value parameters and calibration."""
 
+    words: np.ndarray
     scores: np.ndarray
     rate: float
     offset: float
     slope: float
 
 
-def word_scores(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Cautious log-odds of each slot from its occurrences in documents of both sides."""
-    total = toxic + clean
-    prior = PRIOR * total / max(n_toxic + n_clean, 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        odds = np.log((toxic + prior) / (n_toxic + PRIOR)) - np.log((clean + prior) / (n_clean + PRIOR))
-        sure = odds - CAUTION * np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    return np.where((total > 0) & (sure > LEAST), sure, NEUTRAL)
+def word_score(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Cautious log-odds of a word from its occurrences in documents of both sides."""
+    prior = PRIOR * (toxic + clean) / (n_toxic + n_clean)
+    odds = F.log((toxic + prior) / (n_toxic + PRIOR)) - F.log((clean + prior) / (n_clean + PRIOR))
+    return odds - CAUTION * F.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
 
 
 def extreme_rate(scores: np.ndarray, share: np.ndarray) -> float:
     """The rate at which high segment scores become rare in clean text.
 
-    It solves sum(share * exp(rate * score)) = 1, where ``share`` is each slot's
+    It solves sum(share * exp(rate * score)) = 1, where ``share`` is each word's
     part of clean text.
     """
     low, high = 1e-3, 20.0
@@ -98,18 +95,20 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, float(after - before)) for a, b, before, after, _ in held]
 
 
-def _slots(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Per text, the slots of each word (first row) and of its stem (second row)."""
+def _hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text, the hash of each word (first row) and of its stem (second row)."""
     whole, begin = word_hashes(texts, PLAIN)
-    stems = word_hashes(texts, PLAIN, STEM_BYTES)[0]
-    both = (np.stack([whole, ~stems]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    both = np.stack([whole, ~word_hashes(texts, PLAIN, STEM)[0]])
     for a, b in zip(begin[:-1], begin[1:], strict=True):
         yield both[:, a:b]
 
 
-def passages(slots: np.ndarray, model: Model) -> list[tuple[int, int, float]]:
+def passages(hashes: np.ndarray, model: Model) -> list[tuple[int, int, float]]:
     """Significant segments with their surprise: how far each exceeds chance."""
-    scores = model.scores[slots].max(axis=0)
+    if not len(model.words):
+        return []
+    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
+    scores = np.where(model.words[at] == hashes, model.scores[at], NEUTRAL).max(axis=0)
     if not (scores > 0).any():
         return []
     chance = np.log(len(scores))
@@ -130,11 +129,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most: int = MOST) -> Model:
     """Fits word scores on three quarters of the labelled texts, calibration on the rest.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.
-    Of more than ``MAX_LABELLED`` labels a random part of that size is used.
+    Of more than ``MAX_LABELLED`` labels a random part of that size is used, and of
+    a word in one text at most ``most`` occurrences.
     Copies of a text count once. Without labels of both sides, the share of toxic
     labels is every document's score.
     """
@@ -146,27 +146,32 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     def count(batches):
         for batch in batches:
-            for toxic, slots in zip(batch.column(0).to_pylist(), _slots(batch.column(1)), strict=True):
-                own, times = np.unique(slots, return_counts=True)
-                own, times = np.append(own, -1), np.append(np.minimum(times, MOST), 1)  # -1 counts the documents
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(times * toxic), pa.array(times)], ["slot", "toxic", "n"])
-
-    counts = texts.where("not held").select("toxic", "text").mapInArrow(count, "slot long, toxic long, n long").groupBy("slot").agg(F.sum("toxic"), F.sum("n")).toArrow()
-    slot, toxic, n = (counts.column(k).to_numpy().astype(np.int64) for k in range(3))
-    both = np.zeros((2, (1 << SLOT_BITS) + 1))
-    both[1, slot], both[0, slot] = toxic, n - toxic
-    (n_clean, n_toxic), (clean, toxic) = both[:, -1], both[:, :-1]
-    model = Model(np.full(1 << SLOT_BITS, NEUTRAL), 1.0, 0.0, 0.0)
+            for toxic, hashes in zip(batch.column(0).to_pylist(), _hashes(batch.column(1)), strict=True):
+                own, times = np.unique(hashes, return_counts=True)
+                # A row without a word counts the document.
+                words = pa.array(np.append(own.view(np.int64), 0), mask=np.append(np.zeros(len(own), bool), True))
+                times = np.append(np.minimum(times, most), 1)
+                yield pa.RecordBatch.from_arrays([words, pa.array(times * toxic), pa.array(times * (1 - toxic))], ["word", "toxic", "clean"])
+
+    counts = texts.where("not held").select("toxic", "text").mapInArrow(count, "word long, toxic long, clean long")
+    counts = materialize(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    n_toxic, n_clean = (counts.where("word is null").select("toxic", "clean").first() or (0, 0))[:]
+    model = Model(np.zeros(0, np.uint64), np.zeros(0), 1.0, 0.0, 0.0)
     if n_toxic and n_clean:
-        model.scores = word_scores(toxic, clean, n_toxic, n_clean)
+        scored = counts.where("word is not null").withColumn("score", word_score(F.col("toxic"), F.col("clean"), n_toxic, n_clean))
+        # Only words of the bounded sample that speak for toxicity come here.
+        found = scored.where(F.col("score") > LEAST).toArrow()
+        order = np.argsort(found.column("word").to_numpy().view(np.uint64))
+        model.words = found.column("word").to_numpy().view(np.uint64)[order]
+        model.scores, clean = found.column("score").to_numpy()[order], found.column("clean").to_numpy()[order]
+        neutral = scored.where(F.col("score") <= LEAST).agg(F.coalesce(F.sum("clean"), F.lit(0))).first()[0]
         # Half an occurrence stands for toxic words never seen in clean text.
-        unseen = (toxic > 0) & (model.scores > 0)
-        share = clean + 0.5 * unseen / max(unseen.sum(), 1)
-        model.rate = extreme_rate(model.scores, share / share.sum())
+        share = np.append(clean + 0.5 / max(len(clean), 1), neutral)
+        model.rate = extreme_rate(np.append(model.scores, NEUTRAL), share / share.sum())
 
     def measure(batches):
         for batch in batches:
-            found = [_evidence(passages(slots, model)) for slots in _slots(batch.column(1))]
+            found = [_evidence(passages(hashes, model)) for hashes in _hashes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["toxic", "evidence"])
 
     held = texts.where("held").select("toxic", "text").mapInArrow(measure, "toxic int, evidence double").toArrow()
@@ -189,12 +194,12 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     the score of any text without.
     """
     kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64()), ("surprise", pa.float64())]))
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size, see SLOT_BITS
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the label sample
 
     def run(batches):
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, whole.num_rows, 1000)):
-                found = [passages(slots, shared.value) for slots in _slots(batch.column(1))]
+                found = [passages(hashes, shared.value) for hashes in _hashes(batch.column(1))]
                 evidence = np.array([_evidence(f) for f in found])
                 score = 1 / (1 + np.exp(-(shared.value.offset + shared.value.slope * evidence)))
                 rows = [[{"begin": a, "end": b, "surprise": s} for a, b, s in f] for f in found]

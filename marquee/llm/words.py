@@ -61,7 +61,7 @@ def _powers(length: int) -> list[np.ndarray]:
 def word_hashes(texts: pa.Array, values: np.ndarray = SPACED, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of ``texts`` and where each text's words begin.
 
-    With ``stem``, only so many leading bytes of each word count.
+    With ``stem``, only so many leading characters of each word count.
 
     Words of text ``i`` are ``hashes[begin[i]:begin[i + 1]]``. A null text has
     no words. Equal words have equal hashes in every task and run.
@@ -91,7 +91,8 @@ def word_hashes(texts: pa.Array, values: np.ndarray = SPACED, stem: int = 0) ->
         inner = starts[at:to] - low
         terms = values[raw[low:high]] * up[: high - low]
         if stem:
-            terms[np.arange(high - low) - np.repeat(inner, np.diff(np.append(inner, high - low))) >= stem] = 0
+            nth = np.cumsum((raw[low:high] & 0xC0) != 0x80)  # characters begun so far
+            terms[nth - np.repeat(nth[inner], np.diff(np.append(inner, high - low))) >= stem] = 0
         sums = np.add.reduceat(terms, inner)
         hashes[at:to] = mix(sums * down[inner])
         at = to

@@ -143,6 +143,39 @@ def test_mix_meets_targets_and_repeats(spark):
         assert max(r.copies for r in own) <= 3
 
 
+def test_mix_does_not_depend_on_partitions(spark):
+    rows = [(i // 2 if i < 40 else i, " ".join(["w"] * (1 + i % 9)), f"s{i % 4}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [sorted(tuple(r) for r in mixing.mix_sources(docs.repartition(n), mixing.cyclic_weights(docs)).collect()) for n in (1, 7)]
+    assert mixes[0] == mixes[1]
+
+
+def test_documents_are_drawn_by_their_weight(spark):
+    docs = spark.range(8000).selectExpr("id as doc_id", "'one two' as text", "if(id < 6000, 'a', 'b') as source", "pow(2.0, id % 3) as worth")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 9.0)], "source string, weight double")
+    got = mixing.mix_sources(docs, weights, weight=F.col("worth")).groupBy("source", F.expr("doc_id % 3").alias("k")).agg(F.avg("copies").alias("mean"), F.max("copies").alias("most")).collect()
+    mean = {(r.source, r.k): r.mean for r in got}
+    # Source b is capped at three copies of everything; in a, each weight is read twice as often as the one before.
+    assert all(mean["b", k] == 3 for k in range(3))
+    assert mean["a", 1] / mean["a", 0] == pytest.approx(2, rel=0.12) and mean["a", 2] / mean["a", 1] == pytest.approx(2, rel=0.12)
+
+
+def test_spread_lines_of_all_lengths_and_clashing_columns(spark):
+    for length in (60, 61):
+        line = " ".join(words(50, 12))[: length - 1] + "x"
+        docs = spark.createDataFrame([(i, f"own {i} text\n{line}", f"s{i}") for i in range(4)], "doc_id long, text string, source string")
+        docs = docs.selectExpr("*", *[f"5 as {n}" for n in ("gone", "in_doc", "new_text", "own_id", "row", "hash", "line")])
+        got = line_dedup.remove_spread_lines(docs).collect()
+        assert sorted((r.doc_id, r.lines_removed, r.gone) for r in got) == [(0, 0, 5), (1, 1, 5), (2, 1, 5), (3, 1, 5)]
+    by_chance = [(i, f"{' '.join(words(60 + i, 30))}\n{'- ' * n}", f"s{i}") for i, n in enumerate([29, 29, 29, 40, 40, 40])]
+    assert not any(r.lines_removed for r in line_dedup.remove_spread_lines(spark.createDataFrame(by_chance, "doc_id long, text string, source string")).collect())
+
+
+def test_corpus_mix_takes_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s", 9, 8)], "doc_id long, text string, source string, size int, row_key int")
+    assert [r.asDict() for r in corpus_pipeline.mix(spark, docs, "").collect()] == [{"doc_id": 1, "text": "a b c", "source": "s", "row_key": 8, "size": 3, "source_size": 3, "target": 3.0, "copies": 1, "taken": 3}]
+
+
 def test_corpus_stages_take_null_and_repeated_ids(spark):
     texts = [" ".join(words(30 + i, 20)) for i in range(5)]
     rows = [(1, texts[0], "a"), (2, texts[1], "a"), (2, texts[1], "a"), (2, texts[1], "a"), (None, texts[2], "a"), (None, texts[3], "a"), (3, texts[4], "a")]
