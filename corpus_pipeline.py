@@ -56,11 +56,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How often the training mix reads each document; sources weigh 1, 2, 3 in turn.
 
     Documents that the mix doesn't read are left out. Rows are told apart by a
-    key of their own, so ids may be null or repeated.
+    key of their own, so ids may be null or repeated. Columns that have the name of
+    an added one are replaced.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    taken = mix_sources(keyed, cyclic_weights(docs), keep=["row_key"]).where("copies > 0").drop("source", "doc_id")
-    return keyed.join(taken, "row_key").select(*docs.columns, "size", "source_size", "target", "copies", "taken")
+    added = ["size", "source_size", "target", "copies", "taken"]
+    keyed = materialize(docs.select("doc_id", "text", "source", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")))
+    taken = mix_sources(keyed, cyclic_weights(docs), keep=["row_key"]).where("copies > 0").select("row_key", *added)
+    return keyed.select("row_key", "row").join(taken, "row_key").select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 STAGES = [
