@@ -13,6 +13,8 @@ them, which also cuts the lineage between steps.
 - :func:`run_full` adds churn, segments, enriched recommendations and the
   quality report.
 - :func:`run_insights` writes the seven dashboard datasets.
+- :func:`refresh_marts` publishes dimension, fact and marts as one set, so that
+  readers never mix two refreshes.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.plans import churn, insights, marts, quality, recommend, segments, staging, warehouse
-from marquee.session import fresh_dir
+from marquee.session import warehouse_dir
 from marquee.sources import landing
+from marquee.sources.releases import release
 from marquee.sources.sinks import read_table, write_table
 from marquee.sources.tables import Inputs, table_scan
 
@@ -160,26 +163,47 @@ def run_insights(spark: SparkSession, sources: Mapping[str, Callable[[], DataFra
     return _report(spark, dashboards)
 
 
+def mart_builders(inputs: Inputs) -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
+    """How the dimension, the fact and the marts are built from ``inputs`` and the tables before them, in order."""
+
+    def ratings(built: dict[str, DataFrame]) -> DataFrame:
+        return built["fct_ratings"].withColumnRenamed("rated_at", "rating_date")
+
+    catalogue = staging.stage_movies(inputs.movies), staging.stage_movie_genres(inputs.movie_genres), staging.stage_genres(inputs.genres)
+    return {
+        "dim_movies": lambda built: warehouse.build_dim_movies(*catalogue),
+        "fct_ratings": lambda built: warehouse.build_fct_ratings(inputs.user_ratings),
+        "mart_movie_performance": lambda built: marts.build_movie_performance(built["dim_movies"], ratings(built)),
+        "mart_genre_analysis": lambda built: marts.build_genre_analysis(built["mart_movie_performance"]),
+        "mart_user_activity": lambda built: marts.build_user_activity(staging.stage_users(inputs.users), ratings(built)),
+    }
+
+
+def refresh_marts(spark: SparkSession, inputs: Inputs, target: str, run: str) -> dict[str, DataFrame]:
+    """Builds dimension, fact and marts as refresh ``run`` and publishes them at once; see :func:`release`."""
+    return release(spark, target, run, mart_builders(inputs))
+
+
 def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lands the five raw inputs of ``source_dir`` in a fresh shared folder."""
-    return landing.raw_load(spark, parquet_sources(spark, source_dir), fresh_dir(spark, "landing"))
+    """Lands the five raw inputs of ``source_dir`` in the warehouse folder, replacing what was there."""
+    return landing.raw_load(spark, parquet_sources(spark, source_dir), f"{warehouse_dir(spark)}/landing")
 
 
 def transform_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The manual refresh over ``source_dir``, into a fresh shared folder."""
-    return run_transform(spark, parquet_sources(spark, source_dir), fresh_dir(spark, "warehouse"))
+    """The manual refresh over ``source_dir``, into the warehouse folder."""
+    return run_transform(spark, parquet_sources(spark, source_dir), warehouse_dir(spark))
 
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled daily run over ``source_dir``, into a fresh shared folder."""
-    return run_daily(spark, parquet_sources(spark, source_dir), fresh_dir(spark, "warehouse"))
+    """The scheduled daily run over ``source_dir``, into the warehouse folder."""
+    return run_daily(spark, parquet_sources(spark, source_dir), warehouse_dir(spark))
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The end-to-end refresh over ``source_dir``, into a fresh shared folder."""
-    return run_full(spark, parquet_sources(spark, source_dir), fresh_dir(spark, "warehouse"))
+    """The end-to-end refresh over ``source_dir``, into the warehouse folder."""
+    return run_full(spark, parquet_sources(spark, source_dir), warehouse_dir(spark))
 
 
 def insights_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All dashboard datasets over ``source_dir``, into a fresh shared folder."""
-    return run_insights(spark, parquet_sources(spark, source_dir), fresh_dir(spark, "warehouse"))
+    """All dashboard datasets over ``source_dir``, into the warehouse folder."""
+    return run_insights(spark, parquet_sources(spark, source_dir), warehouse_dir(spark))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import array_or_empty, surrogate_key
 from marquee.plans import staging
-from marquee.session import fresh_dir
+from marquee.session import warehouse_dir
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import table_scan
 
@@ -145,8 +145,7 @@ def fct_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_ratings_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes the fact by month to a fresh shared folder and reads it back."""
-    target = fresh_dir(spark, "fact-by-month")
-    path = write_fct_by_month(fct_ratings(spark, source_dir), target)
+    """Replaces the fact by month in the warehouse folder and reads it back."""
+    path = write_fct_by_month(fct_ratings(spark, source_dir), warehouse_dir(spark))
     back = spark.read.parquet(path)
     return back.select(*FACT_COLUMNS, F.col("rated_month").cast("date"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from marquee import schemas
 
@@ -30,6 +30,13 @@ _COMMON = {
 }
 
 
+def _is_written_as(field: StructField):
+    """Whether a text has the form of its declared type; a cast alone takes ``2024`` for a day."""
+    forms = {IntegralType: r"^-?\d+$", DateType: r"^\d{4}-\d\d-\d\d$"}
+    form = next((f for kind, f in forms.items() if isinstance(field.dataType, kind)), "")
+    return F.col(field.name).rlike(form) & F.col(field.name).try_cast(field.dataType).isNotNull()
+
+
 def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
     """Reads CSV files under ``path`` with a header row and the given schema.
 
@@ -41,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) ->
     rows = spark.read.options(**_COMMON, multiLine=multiline).schema(text).csv(path)
     wrong = F.lit(False)
     for field in schema.fields:
-        wrong = wrong | (F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull())
+        wrong = wrong | (F.col(field.name).isNotNull() & ~_is_written_as(field))
     # A filter stays in the plan even if a query needs none of the columns.
     sound = rows.where(F.when(wrong, F.raise_error(F.concat(F.lit("malformed record: "), F.to_json(F.struct("*"))))).otherwise(F.lit(True)))
     return sound.select(*[F.col(field.name).cast(field.dataType) for field in schema.fields])
