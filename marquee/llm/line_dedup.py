@@ -25,6 +25,8 @@ REGISTERS = 12
 NEAR = 0.1
 #: How much likelier a word is beside the other words of its line than elsewhere, at most.
 COMPANY = 30.0
+#: Hashes of lines that may be copied to every task (8 MB).
+FEW = 1_000_000
 #: What separates words.
 NO_WORD = r"[^\p{L}\p{N}]+"
 
@@ -54,16 +56,17 @@ def above_chance(found: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFra
     words = materialize(words.groupBy("word").agg(F.count("*").alias("times")))
     total = words.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
 
-    # The texts of these few lines are read from the documents that keep them.
-    holders = docs.join(found.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = lines_of(holders).groupBy("hash").agg(F.first("line").alias("line"))
-    own = found.join(texts, "hash").withColumn("words", words_of(F.col("line"))).withColumn("length", F.size("words"))
-    own = own.select("hash", "first_doc", "n", "in_docs", "length", "words", F.explode("words").alias("word"))
-    in_line = F.col("length") - F.size(F.array_remove("words", F.col("word")))
-    share = F.greatest(F.col("times") - F.col("n") * in_line, F.lit(0)) / F.lit(float(max(total, 1)))
+    # Few lines are left, mostly; then a copy of their hashes goes to every task.
+    hashes = found.select("hash")
+    hashes = F.broadcast(hashes) if found.count() <= FEW else hashes
+    texts = lines_of(docs).join(hashes, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+    own = found.join(texts, "hash").withColumn("words", words_of(F.col("line")))
+    own = own.select("hash", "first_doc", "n", "in_docs", F.size("words").alias("length"), F.explode("words").alias("word"))
+    own = own.groupBy(*own.columns).agg(F.count("*").alias("in_line"))
+    share = F.greatest(F.col("times") - F.col("n") * F.col("in_line"), F.lit(0)) / F.lit(float(max(total, 1)))
     shares = own.join(words, "word").withColumn("share", share).groupBy("hash", "first_doc", "n", "in_docs", "length")
     # The rarest word counts as it is, the others as likelier in its company.
-    shares = shares.agg(F.min("share").alias("rarest"), F.sum(F.when(F.col("share") > 0, F.log(F.least(F.lit(1.0), COMPANY * F.col("share"))))).alias("others"))
+    shares = shares.agg(F.min("share").alias("rarest"), F.sum(F.when(F.col("share") > 0, F.col("in_line") * F.log(F.least(F.lit(1.0), COMPANY * F.col("share"))))).alias("others"))
     others = F.exp("others") / F.least(F.lit(1.0), COMPANY * F.col("rarest"))
     chance = F.when(F.col("rarest") > 0, (F.col("as_long") - F.col("n")) * F.col("rarest") * others).otherwise(F.lit(0.0))
     return shares.join(lengths, "length").where(F.col("in_docs") > 4 * chance + 10 * F.sqrt(chance)).select("hash", "first_doc")
