@@ -10,8 +10,6 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +69,12 @@ def build_holdout_metrics(users: DataFrame, ratings: DataFrame) -> DataFrame:
         return spark.createDataFrame([], METRICS_SCHEMA)
     cutoff = latest - timedelta(days=AHEAD_DAYS)
     rows = materialize(labelled_on(users, ratings, cutoff))
-    training, test = churn.balanced(rows.where("user_id % 5 <> 0")), rows.where("user_id % 5 = 0")
+    training, test = materialize(churn.balanced(rows.where("user_id % 5 <> 0"))), rows.where("user_id % 5 = 0")
     fitted, held = churn.class_counts(training), churn.class_counts(test)
     auc = log_loss = None
     if len(fitted) == len(held) == 2:
         model = churn.fit_churn_model(training)
-        vectors = VectorAssembler(inputCols=churn.FEATURES, outputCol="features").transform(test)
-        scored = model.transform(vectors).withColumn("margin", vector_to_array("rawPrediction")[1])
+        scored = test.withColumn("margin", model.margin())
         # Without bins, the area counts every pair, ties by half.
         auc = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="is_churn", numBins=0).evaluate(scored)
         against = F.when(F.col("is_churn") == 1, -F.col("margin")).otherwise(F.col("margin"))
