@@ -49,7 +49,7 @@ def fingerprint(text: Column) -> Column:
         def put_in(so_far: Column, own: Column) -> Column:
             return F.zip_with(so_far, shifts, lambda x, k: (x + F.call_function("shiftrightunsigned", own, k).bitwiseAND(F.lit(_ONES))).bitwiseAND(F.lit(_COUNTING)))
 
-        return F.aggregate(F.transform(full, lambda p: F.xxhash64(p, F.lit(seed))), zeros, put_in)
+        return F.aggregate(F.transform(full, lambda p: F.xxhash64(F.lit(seed), p)), zeros, put_in)
 
     return F.concat(F.array((F.size(full) % MODULUS).cast("long"), blanks), *[total(seed) for seed in SEEDS])
 
