@@ -12,7 +12,9 @@ goes on with the first batch that the log doesn't name.
 writes the ranges it touches anew, and readers take each range's newest copy.
 
 :func:`update_activity` keeps totals per subscriber. A batch writes new totals
-of the subscribers it touches, and readers take each subscriber's newest.
+of the subscribers it touches, and readers take each subscriber's newest. Once a
+few batches have piled up, their totals are folded into a snapshot, from which
+readers start; so a read costs the same however many batches came before.
 """
 
 from __future__ import annotations
@@ -30,14 +32,17 @@ from marquee.sources.sinks import read_if_written
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rating_date"]
 #: Width in event ids of one range of the merge target.
 RANGE_WIDTH = 1_000_000
+#: Batches of totals that pile up before they are folded.
+FOLD_AFTER = 4
 
 _RATINGS = "rating_id long, user_id long, movie_id long, rating int, rating_date date, version string, id_range long"
 _RATINGS_LOG = "number long, batch int, version string, id_range long"
 _TOTALS = "user_id long, n long, s long, first_day date, last_day date, version string"
+#: A snapshot has no batch, and stands for everything with a number up to its own.
 _TOTALS_LOG = "number long, batch int, version string"
 
 
-def _publish(log: DataFrame, path: str, batch_no: int, entries: DataFrame) -> None:
+def _publish(log: DataFrame, path: str, batch_no: int | None, entries: DataFrame) -> None:
     """Appends ``entries`` to the log as one file: all of them count, or none."""
     number = (log.agg(F.max("number")).first()[0] or 0) + 1
     rows = entries.withColumns({"number": F.lit(number).cast("long"), "batch": F.lit(batch_no).cast("int")})
@@ -89,18 +94,37 @@ def _totals(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _total_versions(spark: SparkSession, state_dir: str) -> dict[str, int]:
+    """The newest snapshot of the totals and the batches after it, with their numbers."""
+    log = read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG)
+    snapshot = log.agg(F.coalesce(F.max(F.when(F.col("batch").isNull(), F.col("number"))), F.lit(0)).alias("snapshot"))
+    rows = log.join(snapshot, F.col("number") >= F.col("snapshot")).collect()  # a few, see FOLD_AFTER
+    return {row["version"]: row["number"] for row in rows}
+
+
 def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest totals of every subscriber."""
-    log = read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG)
-    rows = read_if_written(spark, f"{state_dir}/versions", _TOTALS).join(log.select("version", "number"), "version")
-    newest = rows.groupBy("user_id").agg(F.max_by(F.struct("n", "s", "first_day", "last_day"), "number").alias("t"))
+    versions = _total_versions(spark, state_dir)
+    if not versions:
+        return spark.createDataFrame([], _TOTALS).drop("version")
+    root = f"{state_dir}/versions"
+    rows = spark.read.schema(_TOTALS).option("basePath", root).parquet(*[f"{root}/version={version}" for version in versions])
+    numbers = spark.createDataFrame(list(versions.items()), "version string, number long")
+    newest = rows.join(F.broadcast(numbers), "version").groupBy("user_id").agg(F.max_by(F.struct("n", "s", "first_day", "last_day"), "number").alias("t"))
     return newest.select("user_id", "t.*")
 
 
-def update_activity(spark: SparkSession, batches: Sequence[DataFrame], state_dir: str) -> DataFrame:
+def _add_totals(spark: SparkSession, state_dir: str, totals: DataFrame, batch_no: int | None) -> None:
+    version = uuid.uuid4().hex
+    totals.write.parquet(f"{state_dir}/versions/version={version}")
+    log = read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG)
+    _publish(log, f"{state_dir}/log", batch_no, spark.createDataFrame([(version,)], "version string"))
+
+
+def update_activity(spark: SparkSession, batches: Sequence[DataFrame], state_dir: str, fold_after: int = FOLD_AFTER) -> DataFrame:
     """Adds each batch not yet applied to the totals of its subscribers; returns all totals."""
     for i, batch in _pending(read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG), batches):
-        new, version = _totals(batch).alias("n"), uuid.uuid4().hex
+        new = _totals(batch).alias("n")
         old = read_totals(spark, state_dir).alias("o")
         touched = new.join(old, "user_id", "left").select(
             "user_id",
@@ -109,9 +133,9 @@ def update_activity(spark: SparkSession, batches: Sequence[DataFrame], state_dir
             F.least("n.first_day", "o.first_day").alias("first_day"),
             F.greatest("n.last_day", "o.last_day").alias("last_day"),
         )
-        touched.write.parquet(f"{state_dir}/versions/version={version}")
-        log = read_if_written(spark, f"{state_dir}/log", _TOTALS_LOG)
-        _publish(log, f"{state_dir}/log", i, spark.createDataFrame([(version,)], "version string"))
+        _add_totals(spark, state_dir, touched, i)
+        if len(_total_versions(spark, state_dir)) > fold_after:
+            _add_totals(spark, state_dir, read_totals(spark, state_dir), None)
     return read_totals(spark, state_dir)
 
 

@@ -98,12 +98,12 @@ def genre_state(events: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def run_upsert_query(state: DataFrame, finish, target: str, name: str, provider: str | None = ROCKSDB):
-    """Runs ``state`` in update mode until the available input is consumed."""
+    """Runs ``state``, whose first column is its key, in update mode until the available input is consumed."""
     spark = state.sparkSession
     with state_store(spark, provider):
         query = (
             state.writeStream.outputMode("update")
-            .foreachBatch(upsert_writer(f"{target}/{name}", finish))
+            .foreachBatch(upsert_writer(f"{target}/{name}", state.columns[0], finish))
             .option("checkpointLocation", f"{target}/{name}/_checkpoint")
             .trigger(availableNow=True)
             .queryName(f"{name}_{abs(hash(target)) % 10**8}")

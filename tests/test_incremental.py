@@ -50,6 +50,30 @@ def test_incremental_activity_equals_full_rebuild(spark, odd_dir):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
+def test_totals_are_read_from_a_snapshot_that_a_stop_cannot_harm(spark, monkeypatch):
+    schema = "rating_id long, user_id long, movie_id long, rating int, rating_date date"
+    batches = [spark.createDataFrame([(k, k % 3, k, 4, None), (k, 7, k, 1, None)], schema) for k in range(6)]
+    state = tempfile.mkdtemp(prefix="marquee-activity-")
+
+    def totals(df):
+        return {r.user_id: (r.n, r.s) for r in df.collect()}
+
+    publish = incremental._publish
+
+    def stop_at_snapshots(log, path, batch_no, entries):
+        if batch_no is None:
+            raise KeyboardInterrupt
+        publish(log, path, batch_no, entries)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(incremental, "_publish", stop_at_snapshots)
+        incremental.update_activity(spark, batches, state, fold_after=2)
+    assert totals(incremental.read_totals(spark, state)) == {0: (1, 4), 1: (1, 4), 2: (1, 4), 7: (3, 3)}
+    found = incremental.update_activity(spark, batches, state, fold_after=2)
+    assert totals(found) == {0: (2, 8), 1: (2, 8), 2: (2, 8), 7: (6, 6)}
+    assert len(incremental._total_versions(spark, state)) <= 2 and len(found.inputFiles()) < 12
+
+
 def test_merge_goes_on_after_a_stop_between_write_and_log(spark, monkeypatch):
     rows = [(i, 1, i, 3, None) for i in range(9)]
     schema = "rating_id long, user_id long, movie_id long, rating int, rating_date date"

@@ -9,7 +9,7 @@ import pytest
 
 from marquee import schemas
 from marquee.plans import quality
-from marquee.streaming import aggregates, dedup
+from marquee.streaming import aggregates, dedup, upsert
 
 D = dt.date
 
@@ -44,6 +44,19 @@ def arrivals(spark):
     return folder
 
 
+def test_upserts_are_folded_and_folded_epochs_are_not_read(spark):
+    path = tempfile.mkdtemp(prefix="marquee-upserts-")
+    assert upsert.read_upserts(spark, f"{path}/none", "k", "k long, v long").collect() == []
+    write = upsert.upsert_writer(path, "k", fold_every=3)
+    for epoch in [0, 1, 2, 3, 3, 4, 5, 6, 7]:  # epoch 3 is retried
+        write(spark.createDataFrame([(epoch % 4, epoch), (9, epoch)], "k long, v long"), epoch)
+    found = upsert.read_upserts(spark, path, "k", "k long, v long")
+    assert _as_set(found) == {(0, 4), (1, 5), (2, 6), (3, 7), (9, 7)}
+    # A retry of epoch 6 writes its snapshot anew and changes nothing else.
+    write(spark.createDataFrame([(2, 6), (9, 6)], "k long, v long"), 6)
+    assert _as_set(upsert.read_upserts(spark, path, "k", "k long, v long")) == _as_set(found)
+
+
 def test_aggregates_resume_after_restart(spark, arrivals):
     target = tempfile.mkdtemp(prefix="marquee-stream-")
     aggregates.movie_performance_stream(spark, arrivals, target, files_per_batch=1)
