@@ -8,15 +8,15 @@ quarantine table with one reason.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import surrogate_key
 from marquee.operators import checks
 from marquee.plans import marts, staging, warehouse
-from marquee.sources.sinks import write_table
 from marquee.sources.tables import Inputs, load_inputs, table_scan
 
 RATING_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rating_date"]
@@ -226,11 +226,70 @@ def classify_ratings(user_ratings: DataFrame, users: DataFrame, movies: DataFram
     )
 
 
-def write_quarantine(classified: DataFrame, target: str) -> tuple[str, str]:
-    """Writes clean events to ``ratings_clean`` and the rest to ``ratings_quarantine``."""
-    clean = classified.where(F.col("status") == "clean").select(*RATING_COLUMNS)
-    held = classified.where(F.col("status") == "quarantined").select(*RATING_COLUMNS, "reason")
-    return write_table(clean, target, "ratings_clean"), write_table(held, target, "ratings_quarantine")
+#: Columns that identify a row, per table.
+KEYS = {
+    "stg_genres": "genre_id",
+    "stg_movies": "movie_id",
+    "stg_users": "user_id",
+    "dim_movies": "movie_id",
+    "mart_user_activity": "user_id",
+}
+
+#: Columns that may hold no null, per table.
+REQUIRED = {
+    **{table: [column] for table, column in KEYS.items()},
+    "fct_ratings": ["rating_id", "user_id", "movie_id"],
+    "mart_movie_performance": ["movie_id"],
+    "mart_genre_analysis": ["genre"],
+}
+
+#: Columns with bounds, per table: lowest and highest value.
+BOUNDS = {"mart_movie_performance": {"average_rating": (1, 5)}}
+
+#: Columns whose values must stand in another table: table, column, parent, parent's column.
+PARENTS = [
+    ("stg_user_ratings", "user_id", "stg_users", "user_id"),
+    ("fct_ratings", "user_id", "stg_users", "user_id"),
+    ("stg_user_ratings", "movie_id", "stg_movies", "movie_id"),
+    ("fct_ratings", "movie_id", "dim_movies", "movie_id"),
+]
+
+_REPORT = "model string, column string, check string, failures long"
+
+
+def row_checks(table: str) -> dict[tuple[str, str], Column]:
+    """The checks of ``table`` that look at one row at a time: failures by column and check."""
+    nulls = {(c, "not_null"): F.count_if(F.col(c).isNull()) for c in REQUIRED.get(table, [])}
+    ranges = {
+        (c, "accepted_range"): F.count_if(~F.col(c).between(low, high)) for c, (low, high) in BOUNDS.get(table, {}).items()
+    }
+    return nulls | ranges
+
+
+class WriteChecks:
+    """Runs the row checks of tables while these are written, without a scan of their own."""
+
+    def __init__(self) -> None:
+        self._observations: dict[str, Observation] = {}
+
+    def watch(self, table: str, df: DataFrame) -> DataFrame:
+        """``df``, whose next write also counts the failures of ``table``.
+
+        Hand the result straight to the write: failures are then counted once a
+        row, also when tasks are repeated.
+        """
+        found = row_checks(table)
+        if not found:
+            return df
+        self._observations[table] = Observation()
+        return df.observe(self._observations[table], *[n.alias(" ".join(key)) for key, n in found.items()])
+
+    def failures(self) -> dict[str, dict[tuple[str, str], int]]:
+        """Failures by column and check of each watched table; call it once all of them are written."""
+        return {
+            table: {key: observation.get[" ".join(key)] for key in row_checks(table)}
+            for table, observation in self._observations.items()
+        }
 
 
 def _report_row(model: str, column: str, check: str, failures: DataFrame) -> DataFrame:
@@ -239,7 +298,17 @@ def _report_row(model: str, column: str, check: str, failures: DataFrame) -> Dat
     )
 
 
-def build_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+def _scanned(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """All row checks of one table, in one pass over it."""
+    found = row_checks(table)
+    counts = tables[table].agg(*[n.cast("long").alias(f"n{i}") for i, n in enumerate(found.values())])
+    rows = ", ".join(f"'{table}', '{column}', '{check}', n{i}" for i, (column, check) in enumerate(found))
+    return counts.selectExpr(f"stack({len(found)}, {rows}) AS (model, `column`, `check`, failures)")
+
+
+def build_quality_report(
+    tables: dict[str, DataFrame], written: Mapping[str, Mapping[tuple[str, str], int]] | None = None
+) -> DataFrame:
     """The twenty declared checks with their violation counts.
 
     ``tables`` holds the staged tables (``stg_*``), ``dim_movies``,
@@ -247,49 +316,20 @@ def build_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     occur more than once; not_null counts null rows; relationships counts
     non-null child rows without a parent; accepted_range counts non-null rows
     outside the bounds. A check passes at 0.
+
+    ``written`` holds what :class:`WriteChecks` counted while tables were written;
+    the others are scanned for their row checks.
     """
-    rows: list[DataFrame] = []
-    not_null: dict[str, list[str]] = {}
-    for model, col in [
-        ("stg_genres", "genre_id"),
-        ("stg_movies", "movie_id"),
-        ("stg_users", "user_id"),
-        ("dim_movies", "movie_id"),
-        ("mart_user_activity", "user_id"),
-    ]:
-        df = tables[model]
-        rows.append(_report_row(model, col, "unique", checks.count_failures(checks.check_unique(df, col))))
-        not_null.setdefault(model, []).append(col)
-    for model, col in [
-        ("fct_ratings", "rating_id"),
-        ("fct_ratings", "user_id"),
-        ("fct_ratings", "movie_id"),
-        ("mart_movie_performance", "movie_id"),
-        ("mart_genre_analysis", "genre"),
-    ]:
-        not_null.setdefault(model, []).append(col)
-    # One pass per table for all of its not-null checks, unpivoted to rows.
-    for model, cols in not_null.items():
-        counts = tables[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-        pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(cols))
-        rows.append(
-            counts.selectExpr(f"stack({len(cols)}, {pairs}) AS (`column`, failures)").select(
-                F.lit(model).alias("model"), "column", F.lit("not_null").alias("check"),
-                F.col("failures").cast("long").alias("failures"),
-            )
-        )
-    for model, col, parent, field in [
-        ("stg_user_ratings", "user_id", "stg_users", "user_id"),
-        ("fct_ratings", "user_id", "stg_users", "user_id"),
-        ("stg_user_ratings", "movie_id", "stg_movies", "movie_id"),
-        ("fct_ratings", "movie_id", "dim_movies", "movie_id"),
-    ]:
-        orphans = checks.check_relationships(tables[model], col, tables[parent], field)
-        rows.append(_report_row(model, col, "relationships", checks.sum_failures(orphans, "n_rows")))
-    out_of_range = checks.check_accepted_range(tables["mart_movie_performance"], "average_rating", 1, 5)
-    rows.append(
-        _report_row("mart_movie_performance", "average_rating", "accepted_range", checks.count_failures(out_of_range))
-    )
+    written = written or {}
+    counted = [(table, *key, n) for table, failures in written.items() for key, n in failures.items()]
+    rows = [next(iter(tables.values())).sparkSession.createDataFrame(counted, _REPORT)] if counted else []
+    rows += [_scanned(tables, table) for table in REQUIRED if table not in written]
+    for table, column in KEYS.items():
+        repeats = checks.check_unique(tables[table], column)
+        rows.append(_report_row(table, column, "unique", checks.count_failures(repeats)))
+    for table, column, parent, field in PARENTS:
+        orphans = checks.check_relationships(tables[table], column, tables[parent], field)
+        rows.append(_report_row(table, column, "relationships", checks.sum_failures(orphans, "n_rows")))
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -350,5 +390,8 @@ def rating_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twenty declared checks over the tables built from ``source_dir``."""
+    """The twenty declared checks over the tables built from ``source_dir``.
+
+    One plan, so Spark shuffles the events once for all checks that group them alike.
+    """
     return build_quality_report(quality_tables(load_inputs(spark, source_dir)))

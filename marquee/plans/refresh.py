@@ -72,15 +72,19 @@ def _load(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]], t
     return Inputs(**{name: read_table(spark, landing_dir, name) for name in schemas.INPUTS})
 
 
-def _transform(inputs: Inputs, target: str, report: list) -> dict[str, DataFrame]:
+def _transform(inputs: Inputs, target: str, report: list, written: quality.WriteChecks) -> dict[str, DataFrame]:
+    """Publishes staging views, dimension, fact and marts; ``written`` checks their rows on the way."""
+
+    def publish(name: str, build: Callable[..., DataFrame], *args) -> DataFrame:
+        return _publish(target, name, report, lambda: written.watch(name, build(*args)))
+
     staged = _step("staging", staging.publish_staging, inputs)
-    catalogue = (staged["stg_movies"], staged["stg_movie_genres"], staged["stg_genres"])
-    dim = _publish(target, "dim_movies", report, warehouse.build_dim_movies, *catalogue)
-    fct = _publish(target, "fct_ratings", report, warehouse.build_fct_ratings, inputs.user_ratings)
+    dim = publish("dim_movies", warehouse.build_dim_movies, staged["stg_movies"], staged["stg_movie_genres"], staged["stg_genres"])
+    fct = publish("fct_ratings", warehouse.build_fct_ratings, inputs.user_ratings)
     ratings = fct.withColumnRenamed("rated_at", "rating_date")
-    performance = _publish(target, "mart_movie_performance", report, marts.build_movie_performance, dim, ratings)
-    genres = _publish(target, "mart_genre_analysis", report, marts.build_genre_analysis, performance)
-    activity = _publish(target, "mart_user_activity", report, marts.build_user_activity, staged["stg_users"], ratings)
+    performance = publish("mart_movie_performance", marts.build_movie_performance, dim, ratings)
+    genres = publish("mart_genre_analysis", marts.build_genre_analysis, performance)
+    activity = publish("mart_user_activity", marts.build_user_activity, staged["stg_users"], ratings)
     return {
         **staged,
         "dim_movies": dim,
@@ -100,7 +104,7 @@ def run_transform(spark: SparkSession, sources: Mapping[str, Callable[[], DataFr
     """Load, stage, and write the dimension, fact and marts under ``target``."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    _transform(inputs, target, report)
+    _transform(inputs, target, report, quality.WriteChecks())
     return _report(spark, report)
 
 
@@ -108,7 +112,7 @@ def run_daily(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]
     """The scheduled run: transform, then retrain and write the recommendations."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    tables = _transform(inputs, target, report)
+    tables = _transform(inputs, target, report, quality.WriteChecks())
     _publish(target, "ai_recommendations", report, recommend.build_recommendations, tables["ratings"])
     return _report(spark, report)
 
@@ -127,11 +131,12 @@ def run_full(spark: SparkSession, sources: Mapping[str, Callable[[], DataFrame]]
     """Transform, train the three models, enrich recommendations, run the checks."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    tables = _transform(inputs, target, report)
+    written = quality.WriteChecks()
+    tables = _transform(inputs, target, report, written)
     models = _train(tables, target, report)
     lookups = (models["ai_recommendations"], tables["stg_users"], tables["dim_movies"])
     _publish(target, "user_recommendations", report, recommend.enrich_recommendations, *lookups)
-    _publish(target, "quality_report", report, quality.build_quality_report, tables)
+    _publish(target, "quality_report", report, quality.build_quality_report, tables, written.failures())
     return _report(spark, report)
 
 
@@ -155,7 +160,7 @@ def run_insights(spark: SparkSession, sources: Mapping[str, Callable[[], DataFra
     """Rebuild marts and models, then write the seven dashboard datasets."""
     report: list = []
     inputs = _step("raw_load", _load, spark, sources, target)
-    tables = _transform(inputs, target, report)
+    tables = _transform(inputs, target, report, quality.WriteChecks())
     tables.update(_train(tables, target, report))
     dashboards: list = []
     for name, df in _step("dashboards", build_insights, tables).items():

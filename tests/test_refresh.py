@@ -7,7 +7,9 @@ import tempfile
 import pytest
 
 from marquee.plans import refresh
+from marquee.plans.quality import QUALITY_REPORT_SQL
 from marquee.sources.sinks import read_table
+from tests.conftest import assert_same_rows, duck_rows
 
 
 def test_transform_twice_gives_the_same_tables(spark, small_dir):
@@ -44,6 +46,7 @@ def test_full_refresh_writes_every_table(spark, small_dir):
     assert report["user_recommendations"] == report["ai_recommendations"]
     for table, rows in report.items():
         assert read_table(spark, target, table).count() == rows
+    assert_same_rows(read_table(spark, target, "quality_report"), duck_rows(small_dir, QUALITY_REPORT_SQL))
 
 
 @pytest.mark.parametrize("module,name,table", [
