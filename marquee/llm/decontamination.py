@@ -24,6 +24,14 @@ from marquee.sources.tables import table_scan
 
 #: Words of a window that count (1) and that are ignored (0).
 MASKS = ("11111", "1101011", "1100101001", "10100010011")
+#: Masks for items of at most ``FEW`` words, where those above needn't fit between replaced
+#: words. Of these, one fits wherever a fifth of an item's words is replaced.
+SHORT_MASKS = ("1111", "11011", "11101", "10111")
+FEW = 10
+#: Texts of fewer words are compared as a whole.
+LEAST = 5
+#: The kind of seed that stands for a whole text.
+WHOLE = len(MASKS) + len(SHORT_MASKS)
 #: Bits of the filter, as a power of two (2 MB).
 FILTER_BITS = 24
 #: Words kept on either side of a hit to be compared.
@@ -32,19 +40,28 @@ REACH = 64
 PENALTY = 2
 
 
-def seeds(hashes: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the windows' first words and their hashes.
+def seeds(hashes: np.ndarray, begin: np.ndarray, used: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each kind of seed in ``used``, the windows' first words and their hashes.
 
-    Windows don't reach over the end of a text.
+    A kind is a mask's number, short ones last, or ``WHOLE``: texts of fewer than
+    ``LEAST`` words. Windows don't reach over the end of a text.
     """
     end = np.repeat(begin[1:], np.diff(begin))
-    for salt, mask in zip(numbers(len(MASKS), 53), MASKS, strict=True):
-        at = np.flatnonzero(np.arange(len(hashes)) + len(mask) <= end)
-        total = np.full(len(at), salt)
+    salts = numbers(WHOLE + 1, 53)
+    for kind in used:
+        if kind == WHOLE:
+            words = np.diff(begin)
+            at = begin[:-1][(words > 0) & (words < LEAST)]
+            mask = "1" * (LEAST - 1)
+        else:
+            mask = (MASKS + SHORT_MASKS)[kind]
+            at = np.flatnonzero(np.arange(len(hashes)) + len(mask) <= end)
+        total = np.full(len(at), salts[kind])
         for k, factor in enumerate(numbers(len(mask), 59) | np.uint64(1)):
             if mask[k] == "1":
-                total += hashes[at + k] * factor
-        yield at, mix(total)
+                inside = at + k < end[at] if kind == WHOLE else slice(None)
+                total[inside] += hashes[at[inside] + k] * factor
+        yield kind, at, mix(total)
 
 
 def best_overlap(equal: np.ndarray) -> tuple[int, int]:
@@ -56,16 +73,25 @@ def best_overlap(equal: np.ndarray) -> tuple[int, int]:
     return end - start, int(equal[start:end].sum())
 
 
+def needed_words(item_words: int, min_words: int) -> int:
+    """Equal words that make a leak: ``min_words``, or 80 % of a shorter item."""
+    return min(min_words, -(-item_words * 4 // 5))
+
+
 def _benchmark_seeds(items: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             hashes, begin = word_hashes(batch.column(1), PLAIN)
             ids = np.asarray(batch.column(0))
-            for at, seed in seeds(hashes, begin):
+            for kind, at, seed in seeds(hashes, begin, list(range(WHOLE + 1))):
                 item = np.searchsorted(begin, at, side="right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(ids[item]), pa.array(at - begin[item])], ["seed", "item_id", "item_at"])
+                if len(MASKS) <= kind < WHOLE:
+                    few = np.diff(begin)[item] <= FEW
+                    at, seed, item = at[few], seed[few], item[few]
+                columns = [np.full(len(at), kind, np.int32), seed.view(np.int64), ids[item], at - begin[item]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "seed", "item_id", "item_at"])
 
-    return items.mapInArrow(run, "seed long, item_id long, item_at long").distinct()
+    return items.mapInArrow(run, "kind int, seed long, item_id long, item_at long").distinct()
 
 
 def _word_arrays(items: DataFrame) -> DataFrame:
@@ -88,8 +114,8 @@ def _filter(found: DataFrame) -> np.ndarray:
     return out
 
 
-def _regions(docs: DataFrame, passes: np.ndarray) -> DataFrame:
-    """Stretches of documents around windows that pass the filter.
+def _regions(docs: DataFrame, passes: np.ndarray, used: list[int]) -> DataFrame:
+    """Stretches of documents around windows of the ``used`` kinds that pass the filter.
 
     Hits less than twice the reach apart share a region. ``hits`` holds each
     window's hash and its place within the region's ``words``.
@@ -103,7 +129,7 @@ def _regions(docs: DataFrame, passes: np.ndarray) -> DataFrame:
             for batch in (whole.slice(k, 500) for k in range(0, whole.num_rows, 500)):
                 hashes, begin = word_hashes(batch.column(1), PLAIN)
                 places, found = [], []
-                for at, seed in seeds(hashes, begin):
+                for _, at, seed in seeds(hashes, begin, used):
                     lead = seed >> np.uint64(64 - FILTER_BITS)
                     hit = (bits[lead >> np.uint64(3)] >> (lead & np.uint64(7)).astype(np.uint8)) & 1 == 1
                     places.append(at[hit])
@@ -130,7 +156,9 @@ def _regions(docs: DataFrame, passes: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, words array<long>, hits array<struct<seed: long, at: long>>")
 
 
-def _overlaps(pairs: DataFrame) -> DataFrame:
+def _overlaps(pairs: DataFrame, min_words: int) -> DataFrame:
+    """Length and equal words of each pair's best stretch, or of all that lies on each other for short items."""
+
     def run(batches):
         for batch in batches:
             columns = [batch.column(k) for k in range(5)]
@@ -138,7 +166,10 @@ def _overlaps(pairs: DataFrame) -> DataFrame:
             for doc, item, shift, words, other in zip(*columns, strict=True):
                 a, b, k = np.asarray(words.values), np.asarray(other.values), shift.as_py()
                 low, high = max(0, k), min(len(a), k + len(b))
-                rows.append((doc.as_py(), item.as_py(), *best_overlap(a[low:high] == b[low - k : high - k]), len(b)))
+                equal = a[low:high] == b[low - k : high - k]
+                short = needed_words(len(b), min_words) < min_words
+                found = (len(equal), int(equal.sum())) if short else best_overlap(equal)
+                rows.append((doc.as_py(), item.as_py(), *found, len(b)))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 5, names)
 
     names = ["doc_id", "item_id", "overlap_words", "equal_words", "item_words"]
@@ -151,23 +182,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Da
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Words are runs of letters and digits without case. A document
     leaks an item if the best stretch of both, laid on each other, has at least
-    ``min_words`` equal words, or 80 % of the words of a shorter item; at least
-    two of three words in a stretch are equal. Returns one row per such pair:
+    ``min_words`` equal words, two of three words or more; of an item too short for
+    that, 80 % of its words must be equal. Returns one row per such pair:
     ``doc_id``, ``item_id``, ``overlap_words``, ``equal_words``, ``item_words``.
 
-    Items of fewer than five words are too short to tell and never match. Null
+    An item of fewer than five words, such as a name, says little within a longer
+    text: it matches documents that consist of the same words and no others. Null
     texts and rows without an id match nothing. Rows that share an id count as
     one.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
     found = materialize(_benchmark_seeds(items))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
-    regions = materialize(_regions(texts, _filter(found)).withColumn("region", F.monotonically_increasing_id()))
+    used = [row.kind for row in found.select("kind").distinct().collect()]  # at most one a mask
+    regions = materialize(_regions(texts, _filter(found), sorted(used)).withColumn("region", F.monotonically_increasing_id()))
     hits = regions.select("region", F.explode("hits").alias("hit")).select("region", "hit.seed", "hit.at")
     aligned = hits.join(found, "seed").select("region", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     pairs = aligned.join(regions.drop("hits"), "region").join(_word_arrays(items), "item_id")
-    measured = _overlaps(pairs.select("doc_id", "item_id", "shift", "words", "item_words"))
-    enough = F.col("equal_words") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * 0.8))
+    measured = _overlaps(pairs.select("doc_id", "item_id", "shift", "words", "item_words"), min_words)
+    enough = F.col("equal_words") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * 4 / 5))
     best = measured.where(enough).groupBy("doc_id", "item_id").agg(F.max(F.struct("equal_words", "overlap_words", "item_words")).alias("m"))
     return best.select("doc_id", "item_id", "m.overlap_words", "m.equal_words", "m.item_words")
 
