@@ -19,7 +19,7 @@ from marquee.sources.tables import table_scan
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below 0.3."""
+    """Documents whose toxicity score is below 0.3. Rows without an id aren't scored and stay."""
     scored = score_documents(docs.where("doc_id is not null"), fit_on_open_labels(spark, sf_dir))
     toxic = scored.where("score >= 0.3").select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 #: Text that stands for a missing key part inside a hashed surrogate key.
 NULL_KEY_MARKER = "_dbt_utils_surrogate_key_null_"
 
-#: Segment names by renumbered cluster (see ``marquee.plans.segments``).
-SEGMENT_LABELS = {0: "Casual Watchers", 1: "Power Users", 2: "Newbies", 3: "Critics"}
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

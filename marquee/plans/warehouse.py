@@ -45,11 +45,9 @@ FACT_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "rated_at"]
 def genre_names_by_movie(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Sorted genre names per title, one entry per link to an existing genre.
 
-    The genre list is a small fixed table, broadcast after a row-count check,
-    so the bridge is not shuffled to meet it. The bridge is aggregated per
-    title before it meets the catalogue, so the wide catalogue rows are never
-    grouped. Names sort by code point (Spark's binary string order); a link
-    listed twice contributes its name twice.
+    The bridge is aggregated per title before it meets the catalogue, so the
+    wide catalogue rows are never grouped. Names sort by code point (Spark's
+    binary string order); a link listed twice contributes its name twice.
     """
     names = genres.select("genre_id", "genre_name")
     return (
