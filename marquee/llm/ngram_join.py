@@ -108,9 +108,11 @@ def _promising(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     def deal(batches):
         for batch in _slices(batches, 10_000):
             sets = {}
-            for grams in _sets(batch.column(0), width):
-                if len(grams):
-                    sets[int(np.frombuffer(_digest(grams), np.int64)[0])] = grams[: np.searchsorted(grams, limit)]
+            for texts in _slices([batch]):
+                for grams in _sets(texts.column(0), width):
+                    if len(grams):
+                        # A copy, as a view would keep the whole set in memory.
+                        sets[int(np.frombuffer(_digest(grams), np.int64)[0])] = grams[: np.searchsorted(grams, limit)].copy()
             if sets:
                 owner = np.repeat(np.array([*sets], np.int64), [len(t) for t in sets.values()])
                 grams, first, seen = np.unique(np.concatenate([*sets.values()]), return_index=True, return_counts=True)
@@ -321,7 +323,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     classes = materialize(classes.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"), F.first("key").alias("first_half")))
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     lonely = _promising(docs, width, int(total * TESTED) // BUCKET + 1)
-    chosen = classes.withColumn("spare", _spare(F.col("size"), percent)).where("spare > 0")
+    # A small set may lack nothing and still be linked with one that has an n-gram more.
+    linkable = F.col("size") * 100 >= (F.col("size") + 1) * percent
+    chosen = classes.where(linkable).withColumn("spare", _spare(F.col("size"), percent))
     chosen = chosen.join(lonely, F.col("first_half") == F.col("key"), "left").where("coalesce(lonely, 0) <= spare")
     sets = _families(docs, chosen.select(F.col("node").alias("doc_id"), "digest", "copies"), width)
     links = materialize(_links(sets, _meetings(sets, percent), percent))

@@ -103,3 +103,11 @@ def test_skipping_keeps_every_pair_that_can_be_linked():
             small, large = sorted((i, j), key=lambda k: low[k])
             possible = min(rest[i], rest[j]) >= needed and 100 * high[small] >= 85 * low[large]
             assert (frozenset((i, j)) in pairs) == possible
+
+
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 50)])
+def test_small_set_within_one_that_has_an_n_gram_more(spark, width, percent):
+    """Made-up texts of growing length, each the start of the next: short ones lack nothing in longer ones."""
+    words = [f"w{i}" for i in range(14)]
+    docs = spark.createDataFrame([(i, " ".join(words[:i])) for i in range(1, 15)], SCHEMA)
+    assert found(docs, width, percent) == all_pairs(docs.collect(), width, percent)
