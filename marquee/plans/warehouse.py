@@ -110,22 +110,26 @@ def with_rated_month(fct: DataFrame) -> DataFrame:
 
 
 def write_fct_by_month(
-    fct: DataFrame, target: str, name: str = "fct_ratings_by_month", rows_per_file: int = 5_000_000
+    user_ratings: DataFrame, target: str, name: str = "fct_ratings_by_month", rows_per_file: int = 5_000_000
 ) -> str:
-    """Writes the fact split into one folder per ``rated_month``, replacing it.
+    """Writes the fact of ``user_ratings`` split into one folder per ``rated_month``, replacing it.
 
     Each month is spread over ``ceil(rows / (months x rows_per_file))``
     writer tasks by a hash of the row, so a month is never written by one
     task however large it is, and each folder holds few, large files. A read
     filtered on ``rated_month`` lists only the matching folders.
+
+    The events are dealt out before they get their keys: a key takes more space
+    than all the rest of an event, and can't be compressed.
     """
-    monthly = with_rated_month(fct)
+    events = user_ratings.select("user_id", "movie_id", "rating", "rating_date")
+    monthly = events.withColumn("rated_month", F.trunc("rating_date", "month"))
     stats = monthly.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("rated_month").alias("months")).first()
     months = max(1, int(stats["months"]) + 1)
     spread = max(1, math.ceil(int(stats["rows"]) / (months * rows_per_file)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in monthly.columns]), F.lit(spread))
     clustered = monthly.repartition(months * spread, "rated_month", salt)
-    return write_table(clustered, target, name, partition_by=["rated_month"])
+    return write_table(with_rated_month(build_fct_ratings(clustered)), target, name, partition_by=["rated_month"])
 
 
 def dim_movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,6 +148,6 @@ def fct_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_ratings_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replaces the fact by month in the warehouse folder and reads it back."""
-    path = write_fct_by_month(fct_ratings(spark, source_dir), warehouse_dir(spark))
+    path = write_fct_by_month(table_scan(spark, source_dir, "user_ratings"), warehouse_dir(spark))
     back = spark.read.parquet(path)
     return back.select(*FACT_COLUMNS, F.col("rated_month").cast("date"))

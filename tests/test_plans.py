@@ -51,3 +51,13 @@ def test_five_lowest_titles_are_cut_before_the_shuffle(spark, small_dir):
 def test_genre_list_is_broadcast(spark, small_dir):
     text = plan_text(warehouse.dim_movies(spark, small_dir))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_events_are_dealt_by_month_before_they_get_keys(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(warehouse, "write_table", lambda df, *args, **kinds: written.append(df))
+    events = spark.createDataFrame([(1, 2, 5, "2024-01-31"), (1, 3, None, None)], "user_id long, movie_id long, rating int, day string")
+    warehouse.write_fct_by_month(events.selectExpr("user_id", "movie_id", "rating", "cast(day as date) as rating_date"), "unused")
+    dealt = [b for b in re.split(r"\n\(\d+\) ", plan_text(written[0])) if b.startswith("Exchange")]
+    assert dealt and not any("rating_id" in b for b in dealt)
+    assert {(r.movie_id, str(r.rated_month)) for r in written[0].collect()} == {(2, "2024-01-01"), (3, "None")}
