@@ -23,8 +23,9 @@ from marquee.llm.words import PLAIN, word_hashes
 from marquee.session import materialize
 from marquee.sources.tables import table_scan
 
-#: Leading characters that make a word's stem: inflected and compound words share one.
-STEM = 6
+#: Leading characters that make a word's stems: inflected and compound words share one.
+#: The short one finds words whose endings begin early, the long one tells more words apart.
+STEMS = 4, 6
 #: Labelled documents that a model is fitted on, at most.
 MAX_LABELLED = 40_000
 #: Occurrences of a word that count in one document, so that no single text decides.
@@ -96,11 +97,12 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def _hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Per text, the hash of each word (first row) and of its stem (second row)."""
+    """Per text, the hash of each word (first row) and of its stems (a row for each length)."""
     whole, begin = word_hashes(texts, PLAIN)
-    both = np.stack([whole, ~word_hashes(texts, PLAIN, STEM)[0]])
+    # The length is added, so that a stem isn't taken for the word that it spells.
+    forms = np.stack([whole, *(word_hashes(texts, PLAIN, length)[0] + np.uint64(length) for length in STEMS)])
     for a, b in zip(begin[:-1], begin[1:], strict=True):
-        yield both[:, a:b]
+        yield forms[:, a:b]
 
 
 def passages(hashes: np.ndarray, model: Model) -> list[tuple[int, int, float]]:

@@ -116,6 +116,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(p.begin <= 11 and p.end >= 11 for r in got if r.doc_id % 4 == 0 for p in r.passages[:1])
 
 
+def test_toxic_words_are_known_by_a_short_stem(spark):
+    # Made-up words: the toxic ones share four letters and never have the same ending twice.
+    plain, draw, rows = words(9, 400), random.Random(2), []
+    for i in range(800):
+        text = draw.choices(plain, k=60)
+        if i % 4 == 0:
+            text[10:13] = [f"zqix{chr(97 + i // 4 % 26)}{chr(97 + i // 104)}{end}" for end in "abc"]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.where("doc_id < 600").select("doc_id", "toxic"))
+    got = toxicity.score_documents(table, model).where("doc_id >= 600").collect()
+    assert np.mean([(r.score >= 0.3) == (r.doc_id % 4 == 0) for r in got]) > 0.97
+
+
 def test_spread_lines_stay_in_one_document(spark):
     rows = [(i, f"own {i}\nMenu | Home \nend {i}", f"s{i % 4}") for i in range(8)] + [(8, "menu | home", "s9"), (9, "twice", "s1"), (10, "twice", "s2")]
     got = {r.doc_id: r for r in line_dedup.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
